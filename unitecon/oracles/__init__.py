@@ -1,0 +1,20 @@
+"""DuckDB SQL stating what each job returns, used to test the Spark plans.
+
+Each ``<job>.sql`` file reads views named ``shop_orders``, ``products``,
+``user_actions`` and ``courier_actions``. Rounded ratios are computed in
+exact integer hundredths, since DuckDB divides decimals as doubles.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Job name -> DuckDB SQL, for every ``.sql`` file in this package."""
+    folder = resources.files(__name__)
+    return {
+        item.name.removesuffix(".sql"): item.read_text(encoding="utf-8")
+        for item in sorted(folder.iterdir(), key=lambda i: i.name)
+        if item.name.endswith(".sql")
+    }
