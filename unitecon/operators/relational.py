@@ -23,7 +23,7 @@ def not_in(left: DataFrame, excluded: DataFrame, key: str) -> DataFrame:
     kept = left.where(F.col(key).isNotNull()).join(
         keys.where(F.col(key).isNotNull()), on=key, how="left_anti"
     )
-    return kept.where(~has_null.exists())
+    return kept.where(~has_null.exists()).select(*left.columns)
 
 
 def with_membership(left: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:

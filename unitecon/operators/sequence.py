@@ -38,14 +38,17 @@ from unitecon.sources.workspace import ensure_checkpoint_dir
 
 ship_by_value(__name__)
 
-_ORDER = [
-    F.asc("_user_null"),
-    F.asc("_user_key"),
-    F.asc_nulls_first("time"),
-    F.asc("_order_null"),
-    F.asc("_order_key"),
-    F.asc_nulls_first("action"),
-]
+
+def _event_order() -> list:
+    """User, then time, then order_id with NULLs last, then action."""
+    return [
+        F.asc("_user_null"),
+        F.asc("_user_key"),
+        F.asc_nulls_first("time"),
+        F.asc("_order_null"),
+        F.asc("_order_key"),
+        F.asc_nulls_first("action"),
+    ]
 
 _EDGE_SCHEMA = T.StructType(
     [
@@ -136,7 +139,8 @@ def number_user_actions(user_actions: DataFrame, partitions: int | None = None)
         "action",
         "time",
     )
-    ordered = keyed.repartitionByRange(count, *_ORDER).sortWithinPartitions(*_ORDER).checkpoint(eager=True)
+    ordered = keyed.repartitionByRange(count, *_event_order()).sortWithinPartitions(*_event_order())
+    ordered = ordered.checkpoint(eager=True)
 
     edges = ordered.select("_user_null", "_user_key").mapInPandas(_partition_edges, _EDGE_SCHEMA)
     earlier = Window.partitionBy("_user_null", "_user_key").orderBy("_pid").rowsBetween(
