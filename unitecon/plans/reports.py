@@ -55,12 +55,17 @@ def revenue_dynamics(tables: Tables) -> DataFrame:
     ``revenue_change`` compares with the previous reported date, which need
     not be the day before; it is NULL on the first row.
     """
-    daily = daily_revenue(tables)
-    previous = F.lag("revenue", 1).over(Window.orderBy("date"))
-    return daily.select(
+    daily = daily_revenue(tables).select(
         "date",
         "revenue",
         money(running_total("revenue", "date")).alias("total_revenue"),
+        F.lag("revenue", 1).over(Window.orderBy("date")).alias("previous"),
+    )
+    previous = F.col("previous")
+    return daily.select(
+        "date",
+        "revenue",
+        "total_revenue",
         round_percent(F.col("revenue") - previous, previous).alias("revenue_change"),
     ).orderBy("date")
 
