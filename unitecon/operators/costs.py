@@ -67,14 +67,20 @@ def daily_sales(tables: Tables, vat: VatRule = DEFAULT_VAT) -> DataFrame:
     )
 
 
+def with_site_costs(sales: DataFrame, tariffs: CostTariffs = DEFAULT_TARIFFS) -> DataFrame:
+    """Add assembly, fixed and total site costs to each row of ``daily_sales``."""
+    return (
+        sales.withColumn("assembly_cost", money(F.col("orders") * tariffs.assembly_rate("date")))
+        .withColumn("fixed_cost", tariffs.fixed_cost("date"))
+        .withColumn("site_costs", money(F.col("assembly_cost") + F.col("fixed_cost")))
+    )
+
+
 def site_costs(sales: DataFrame, tariffs: CostTariffs = DEFAULT_TARIFFS) -> DataFrame:
     """Assembly and fixed costs for each row of ``daily_sales``."""
-    return sales.select(
-        "date",
-        "orders",
-        money(F.col("orders") * tariffs.assembly_rate("date")).alias("assembly_cost"),
-        tariffs.fixed_cost("date").alias("fixed_cost"),
-    ).withColumn("site_costs", money(F.col("assembly_cost") + F.col("fixed_cost")))
+    return with_site_costs(sales, tariffs).select(
+        "date", "orders", "assembly_cost", "fixed_cost", "site_costs"
+    )
 
 
 def daily_site_costs(

@@ -32,7 +32,7 @@ from unitecon.functions.calendar import as_date, iso_weekday, padded_weekday_nam
 from unitecon.functions.decimals import money, round_percent, round_ratio
 from unitecon.functions.tariffs import DEFAULT_TARIFFS, CostTariffs
 from unitecon.functions.vat import DEFAULT_VAT, VatRule
-from unitecon.operators.costs import daily_sales, site_costs
+from unitecon.operators.costs import daily_sales, with_site_costs
 from unitecon.operators.couriers import daily_courier_costs
 from unitecon.operators.orders import action_revenue, daily_revenue
 from unitecon.operators.products import OTHER_LABEL, bucket_long_tail, product_revenue, share_of_total
@@ -200,10 +200,9 @@ def gross_profit(
     dropped ones; ``total_costs`` and ``total_gross_profit`` only over
     reported dates.
     """
-    sales = daily_sales(tables, vat)
-    site = site_costs(sales, tariffs).select("date", "site_costs")
+    sales = with_site_costs(daily_sales(tables, vat), tariffs)
     couriers = daily_courier_costs(tables, tariffs).select("date", "courier_costs")
-    days = sales.join(site, on="date", how="inner").join(couriers, on="date", how="inner")
+    days = sales.join(couriers, on="date", how="inner")
     profit = days.select(
         "date",
         "revenue",
