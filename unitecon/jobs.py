@@ -246,6 +246,10 @@ def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approximate.approx_order_value_quantiles(_tables(spark, root))
 
 
+def courier_delivery_times(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.courier_delivery_times(_tables(spark, root))
+
+
 # Data quality
 
 
