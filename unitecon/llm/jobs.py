@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unitecon.functions.shipping import ship_by_value
-from unitecon.llm import line_dedup, near_dedup
+from unitecon.llm import line_dedup, mixing, near_dedup, quality
+from unitecon.llm.bpe import BytePairCodec
 from unitecon.llm.text import as_bytes, map_columns
 
 ship_by_value(__name__)
@@ -20,6 +22,50 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
 
 
+#: Shares of all words that a training corpus should have of each domain.
+DOMAIN_TARGETS = {"clean": 0.97, "low_quality": 0.01, "toxic": 0.02}
+
+
+def labelled_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, domain`` of the labelled documents."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where("quality is not null and toxic is not null")
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "low_quality").otherwise("clean")
+    return labels.select("doc_id", domain.alias("domain"))
+
+
+def mix_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use each document for the domains to reach their shares."""
+    rates = mixing.mixing_rates(_documents(spark, folder), labelled_domains(spark, folder), DOMAIN_TARGETS)
+    shares = [F.get("posterior", F.lit(i)).alias(f"p_{name}") for i, name in enumerate(DOMAIN_TARGETS)]
+    return rates.select("doc_id", "n_words", *shares, "rate")
+
+
+def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every text and the text they decode to, as digests."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+    def digest(batch: pa.RecordBatch, codec: BytePairCodec) -> dict[str, object]:
+        ids = codec.encode_batch([text or "" for text in batch.column("text").to_pylist()])
+        return {
+            "doc_id": batch.column("doc_id"),
+            "n_tokens": np.array([len(x) // 4 for x in ids]),
+            "ids_sha256": [hashlib.sha256(x).hexdigest() for x in ids],
+            "decoded_sha256": [hashlib.sha256(codec.decode(x).encode()).hexdigest() for x in ids],
+        }
+
+    schema = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    return map_columns(_documents(spark, folder), digest, schema, lambda: BytePairCodec(path))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, and whether it is good enough."""
+    docs = _documents(spark, folder)
+    weights = quality.train_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    scores = quality.score_quality(docs, weights)
+    predicted = (F.col("score") >= quality.THRESHOLD).cast("int")
+    return scores.select("doc_id", quality.held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def drop_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Texts without the lines found in ten or more documents, as digests."""
     docs = _documents(spark, folder)

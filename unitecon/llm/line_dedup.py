@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unitecon.functions.shipping import ship_by_value
-from unitecon.llm.text import FOLD, as_bytes, document_key, hash_words, map_columns, materialise
+from unitecon.llm.text import FOLD, as_bytes, document_key, hash_lines, map_columns, materialise
 
 ship_by_value(__name__)
 
@@ -57,7 +57,7 @@ def line_occurrences(docs: DataFrame, min_chars: int = 1) -> DataFrame:
             "doc_key": batch.column("doc_key").take(take),
             "n_lines": pa.array(sizes, pa.int32()),
             "position": pa.array(positions, pa.int32()),
-            "line": hash_words(found).view(np.int64),
+            "line": hash_lines(found).view(np.int64),
         }
 
     source = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", document_key().alias("doc_key"))

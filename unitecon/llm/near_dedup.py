@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from unitecon.functions.shipping import ship_by_value
 from unitecon.llm.components import connected_components
-from unitecon.llm.text import as_bytes, folded_words, hash_words, join_hashes, map_columns, materialise, mix
+from unitecon.llm.text import as_bytes, distinct, join_hashes, map_columns, materialise, mix, word_hashes
 
 ship_by_value(__name__)
 
@@ -65,12 +65,12 @@ class Sketch:
 
 def shingle_set(text: bytes | None, size: int) -> np.ndarray:
     """Sorted distinct hashes of the text's shingles of ``size`` words."""
-    words = hash_words(folded_words(text))
+    words = word_hashes(text)
     if not len(words):
         return words
     if len(words) < size:
         return join_hashes([words[i : i + 1] for i in range(len(words))])
-    return np.unique(join_hashes([words[i : len(words) - size + 1 + i] for i in range(size)]))
+    return distinct(join_hashes([words[i : len(words) - size + 1 + i] for i in range(size)]))[0]
 
 
 def _minhashes(shingles: np.ndarray, times: np.ndarray, plus: np.ndarray) -> np.ndarray:

@@ -23,17 +23,18 @@ ship_by_value(__name__)
 #: Lower-cases A-Z only; bytes of other letters stay as they are.
 FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
-_hash = xxhash.xxh3_64_intdigest
+#: For each byte 0 if it parts words, else 1.
+BLANKS = bytes(b not in b" \t\n\x0b\x0c\r" for b in range(256))
 
+#: As BLANKS, but 2 for ASCII punctuation, whose runs are words of their own.
+PUNCTUATION = bytes(2 * kind if b < 128 and not chr(b).isalnum() else kind for b, kind in enumerate(BLANKS))
 
-def folded_words(text: bytes | None) -> list[bytes]:
-    """Words of a text with A-Z lower-cased; none for a NULL text."""
-    return text.translate(FOLD).split() if text else []
+_hash = xxhash.xxh3_64_intdigest
 
 
-def hash_words(words: list[bytes]) -> np.ndarray:
-    """64-bit hash of each word."""
-    return np.fromiter(map(_hash, words), np.uint64, len(words))
+def hash_lines(lines: list[bytes]) -> np.ndarray:
+    """64-bit hash of each byte string."""
+    return np.fromiter(map(_hash, lines), np.uint64, len(lines))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -43,6 +44,47 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+#: Any odd number; its powers tell positions in a word apart.
+_BASE = 0x9E3779B97F4A7C15
+_powers: list[np.ndarray] = []
+
+
+def _position_powers(size: int) -> list[np.ndarray]:
+    """Powers of the base and of its inverse."""
+    if not _powers or len(_powers[0]) < size:
+        count = max(1 << 16, 2 * size)
+        steps = [np.full(count, base, np.uint64) for base in (_BASE, pow(_BASE, -1, 1 << 64))]
+        for step in steps:
+            step[0] = 1
+        _powers[:] = map(np.multiply.accumulate, steps)
+    return _powers
+
+
+def word_hashes(text: bytes | None, kinds: bytes = BLANKS) -> np.ndarray:
+    """64-bit hash of each word, in order, with A-Z lower-cased.
+
+    ``kinds`` gives each byte's kind; words are runs of one kind but 0. A word's
+    hash is the sum of its bytes times powers of their positions.
+    """
+    if not text:
+        return np.zeros(0, np.uint64)
+    codes = np.frombuffer(text.translate(FOLD), np.uint8)
+    powers, inverse = _position_powers(len(codes))
+    kind = np.frombuffer(text.translate(kinds), np.uint8)
+    starts = np.concatenate(([0], np.flatnonzero(kind[1:] != kind[:-1]) + 1))
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum((codes + np.uint64(1)) * powers[: len(codes)], out=sums[1:])
+    edges = sums[np.append(starts, len(codes))]
+    return mix(((edges[1:] - edges[:-1]) * inverse[starts])[kind[starts] != 0])
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct values and how often each occurs."""
+    values = np.sort(values)
+    starts = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1]))[: len(values)])
+    return values[starts], np.diff(np.append(starts, len(values)))
+
+
 def join_hashes(parts: Iterable[np.ndarray]) -> np.ndarray:
     """Hash of each row of equally long hash arrays, in order."""
     total: np.ndarray | None = None
