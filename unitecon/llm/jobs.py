@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unitecon.functions.shipping import ship_by_value
-from unitecon.llm import line_dedup, mixing, near_dedup, quality
+from unitecon.llm import fingerprints, line_dedup, mixing, near_dedup, quality, rules
 from unitecon.llm.bpe import BytePairCodec
 from unitecon.llm.text import as_bytes, map_columns
 
@@ -40,6 +40,36 @@ def mix_domains(spark: SparkSession, folder: str) -> DataFrame:
     return rates.select("doc_id", "n_words", *shares, "rate")
 
 
+def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every text and of its edited version, and how alike they are."""
+    docs = _documents(spark, folder).withColumn("text", F.coalesce("text", F.lit("")))
+    rows = fingerprints.with_next_document(fingerprints.with_fingerprint(docs, "text", "own"))
+    rows = rows.withColumn("edited", fingerprints.edited_text()).withColumn("next", F.col("next.own"))
+    rows = fingerprints.with_fingerprint(rows, "edited", "changed")
+    return rows.select(
+        "doc_id",
+        F.char_length("text").cast("bigint").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.as_text("own").alias("fingerprint"),
+        fingerprints.as_text("changed").alias("edited_fingerprint"),
+        fingerprints.likeness("own", "changed").alias("near_edited"),
+        fingerprints.likeness("own", "next").alias("near_next"),
+    )
+
+
+def judge_by_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every text, and whether it passes the quality rules."""
+    docs = _documents(spark, folder)
+    base_failed = rules.BASE_RULES[0].breaks | rules.BASE_RULES[1].breaks
+    cascade = rules.ordered(docs, rules.BASE_RULES + rules.TEXT_RULES)
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return (
+        rules.with_measures(docs)
+        .withColumn("broken_rule", rules.first_broken(cascade))
+        .select("doc_id", *measures, base_failed.alias("base_failed"), F.col("broken_rule").isNull().alias("kept"), "broken_rule")
+    )
+
+
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every text and the text they decode to, as digests."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
