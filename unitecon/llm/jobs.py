@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unitecon.functions.shipping import ship_by_value
-from unitecon.llm import fingerprints, line_dedup, mixing, near_dedup, quality, rules
+from unitecon.llm import fingerprints, id_files, language_model, line_dedup, mixing, near_dedup, quality, rules
 from unitecon.llm.bpe import BytePairCodec
 from unitecon.llm.text import as_bytes, map_columns
+from unitecon.sources.workspace import run_folder
 
 ship_by_value(__name__)
 
@@ -22,6 +24,10 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
 
 
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 #: Shares of all words that a training corpus should have of each domain.
 DOMAIN_TARGETS = {"clean": 0.97, "low_quality": 0.01, "toxic": 0.02}
 
@@ -57,6 +63,20 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def write_and_read_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Token-id files of all texts, read back: each document's place and checksum."""
+    path = run_folder(spark, "id_files")
+    id_files.write_id_files(_documents(spark, folder), _tokenizer(), path)
+    return id_files.read_id_files(spark, path, lambda ids: zlib.crc32(ids.tobytes()), "ids_crc32 bigint")
+
+
+def score_with_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every text, learnt from four fifths of them."""
+    docs = _documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return language_model.score_texts(docs, docs.where(~held_out), held_out)
+
+
 def judge_by_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of every text, and whether it passes the quality rules."""
     docs = _documents(spark, folder)
@@ -72,7 +92,7 @@ def judge_by_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every text and the text they decode to, as digests."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = _tokenizer()
 
     def digest(batch: pa.RecordBatch, codec: BytePairCodec) -> dict[str, object]:
         ids = codec.encode_batch([text or "" for text in batch.column("text").to_pylist()])
