@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unitecon.functions.shipping import ship_by_value
-from unitecon.llm import fingerprints, id_files, language_model, line_dedup, mixing, near_dedup, quality, rules
+from unitecon.llm import fingerprints, html_text, id_files, language_model, line_dedup, mixing, near_dedup, quality, rules
 from unitecon.llm.bpe import BytePairCodec
 from unitecon.llm.text import as_bytes, map_columns
 from unitecon.sources.workspace import run_folder
@@ -77,6 +77,12 @@ def score_with_language_model(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.score_texts(docs, docs.where(~held_out), held_out)
 
 
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    texts = html_text.extract_text(spark.read.parquet(f"{folder}/pages.parquet"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
 def judge_by_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of every text, and whether it passes the quality rules."""
     docs = _documents(spark, folder)
