@@ -26,7 +26,7 @@ WINDOW = 16
 GROUP = 1024
 
 _BLANKS = r"[\x20\x09-\x0D]+"
-_LOW = F.lit(0xFFFFFFFF)
+_LOW = 0xFFFFFFFF
 
 
 def _least_with_later(step: int) -> Column:
@@ -43,14 +43,14 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
     run = lambda i: F.xxhash64(*[F.get("_words", i + k) for k in range(RUN)])
     starts = F.sequence(F.lit(0), F.greatest(F.size("_words") - RUN, F.lit(0)))
     rows = rows.withColumn("_runs", F.when(F.size("_words") > 0, F.transform(starts, run)).otherwise(F.array().cast("array<bigint>")))
-    packed = F.transform("_runs", lambda x, i: F.shiftleft(F.shiftrightunsigned(x, 33), 32) + _LOW - i)
+    packed = F.transform("_runs", lambda x, i: F.shiftleft(F.shiftrightunsigned(x, 33), 32) + (F.lit(_LOW) - i))
     rows = rows.withColumn("_least", packed)
     step = 1
     while step < WINDOW:  # least of 2, 4, 8, 16 runs from each start
         rows = rows.withColumn("_least", _least_with_later(step))
         step *= 2
     full = F.slice("_least", 1, F.greatest(F.size("_least") - WINDOW + 1, F.lit(1)))
-    kept = F.transform(F.array_distinct(full), lambda x: (_LOW - x.bitwiseAND(_LOW)).cast("int"))
+    kept = F.transform(F.array_distinct(full), lambda x: (F.lit(_LOW) - x.bitwiseAND(F.lit(_LOW))).cast("int"))
     chosen = F.transform(kept, lambda i: F.struct(i.alias("position"), F.get("_runs", i).alias("hash")))
     return rows.withColumn(name, chosen).drop("_words", "_runs", "_least")
 

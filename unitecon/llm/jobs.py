@@ -86,7 +86,7 @@ def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
 def judge_by_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of every text, and whether it passes the quality rules."""
     docs = _documents(spark, folder)
-    base_failed = rules.BASE_RULES[0].breaks | rules.BASE_RULES[1].breaks
+    base_failed = rules.first_broken(rules.BASE_RULES).isNotNull()
     cascade = rules.ordered(docs, rules.BASE_RULES + rules.TEXT_RULES)
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return (

@@ -30,10 +30,10 @@ _BLANKS = r"[\x20\x09-\x0D]+"
 
 @dataclass(frozen=True)
 class Rule:
-    """``breaks`` is true for documents to reject, by the columns of ``with_measures``."""
+    """``breaks`` is an SQL condition on the columns of ``with_measures``."""
 
     name: str
-    breaks: Column
+    breaks: str
 
 
 def with_measures(docs: DataFrame) -> DataFrame:
@@ -66,25 +66,20 @@ def with_measures(docs: DataFrame) -> DataFrame:
     ).drop("_lines", "_hashes", "_windows", "_placed", "_at")
 
 
-def _share(condition, limit: float) -> Column:
-    """Whether more than ``limit`` of the words meet a condition."""
-    return F.size(F.filter("words", condition)) > limit * F.size("words")
-
-
 #: Rules every corpus starts with.
 BASE_RULES = [
-    Rule("few_words", F.col("n_words") < 20),
-    Rule("repeated_passages", 100 * F.col("n_repeat_words") > 30 * F.col("n_words")),
+    Rule("few_words", "n_words < 20"),
+    Rule("repeated_passages", "100 * n_repeat_words > 30 * n_words"),
 ]
 
 #: Rules against tables, shouting, babble and markup.
 TEXT_RULES = [
-    Rule("symbols", F.col("n_symbols") > 0.2 * F.col("n_words")),
-    Rule("word_length", ~F.col("word_chars").between(2 * F.col("n_words"), 20 * F.col("n_words"))),
-    Rule("repeated_lines", F.col("n_dup_lines") > 0.5 * F.col("n_lines")),
-    Rule("shouting", _share(lambda word: word.endswith("!!"), 0.3)),
-    Rule("few_kinds_of_words", F.size(F.array_distinct("words")) < 0.1 * F.sqrt("n_words") * F.sqrt(F.least("n_words", F.lit(400)))),
-    Rule("no_letters", _share(lambda word: ~word.rlike(r"\p{L}"), 0.4)),
+    Rule("symbols", "n_symbols > 0.2 * n_words"),
+    Rule("word_length", "word_chars not between 2 * n_words and 20 * n_words"),
+    Rule("repeated_lines", "n_dup_lines > 0.5 * n_lines"),
+    Rule("shouting", "size(filter(words, word -> endswith(word, '!!'))) > 0.3 * n_words"),
+    Rule("few_kinds_of_words", "size(array_distinct(words)) < 0.1 * sqrt(n_words * least(n_words, 400))"),
+    Rule("no_letters", r"size(filter(words, word -> not word rlike r'\p{L}')) > 0.4 * n_words"),
 ]
 
 
@@ -92,13 +87,13 @@ def ordered(docs: DataFrame, rules: list[Rule], sample: int = 2_000) -> list[Rul
     """``rules`` by rejections per second on at most ``sample`` documents."""
     rows = with_measures(docs.select("text").limit(sample)).cache()
 
-    def seconds(condition: Column) -> tuple[float, int]:
+    def seconds(condition: str) -> tuple[float, int]:
         began = time.perf_counter()
         found = rows.where(condition).count()
         return time.perf_counter() - began, found
 
-    seconds(F.lit(True))  # fills the cache
-    empty = seconds(F.col("n_words") < 0)[0]
+    seconds("true")  # fills the cache
+    empty = seconds("n_words < 0")[0]
     worth = {}
     for rule in rules:
         took, rejected = seconds(rule.breaks)
@@ -111,5 +106,5 @@ def first_broken(rules: list[Rule]) -> Column:
     """Name of the first rule a document breaks; NULL if it passes all."""
     verdict = F.lit(None).cast("string")
     for rule in reversed(rules):
-        verdict = F.when(rule.breaks, rule.name).otherwise(verdict)
+        verdict = F.when(F.expr(rule.breaks), rule.name).otherwise(verdict)
     return verdict
