@@ -8,28 +8,32 @@ and only words with a failing pair are merged step by step.
 
 The vocabulary comes from a ``tokenizers`` file with a byte-level BPE model;
 its path is a parameter. Texts are cut at single spaces first, and each piece
-is encoded once and remembered, in a memory that is emptied when full.
+is encoded once and remembered, in a memory that is emptied when full. A worker
+keeps its codec, and so that memory, from one task to the next.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from itertools import chain
+from pathlib import Path
 
 import ahocorasick
 import numpy as np
 import regex
+from pyspark.sql import SparkSession
 
 from unitecon.functions.shipping import ship_by_value
+from unitecon.llm.text import once_per_worker
 
 ship_by_value(__name__)
 
 #: How byte-level vocabularies split text into words before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 
-#: Pieces remembered per task before the memory is emptied.
+#: Pieces remembered per worker before the memory is emptied.
 REMEMBERED = 400_000
 
 _NEVER = np.int64(2**40)
@@ -62,9 +66,9 @@ def _byte_letters() -> dict[str, int]:
 class BytePairCodec:
     """Encodes texts to ids and back, as the vocabulary file's own library does."""
 
-    def __init__(self, path: str) -> None:
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
+    def __init__(self, vocabulary: str) -> None:
+        """``vocabulary`` is the content of the file."""
+        spec = json.loads(vocabulary)
         letters, vocab = _byte_letters(), spec["model"]["vocab"]
         size = 1 + max([*vocab.values(), *(t["id"] for t in spec["added_tokens"])])
         self.token_bytes: list[bytes] = [b""] * size
@@ -250,3 +254,8 @@ class BytePairCodec:
     def decode(self, ids: bytes) -> str:
         """Text of ids given as unsigned 32-bit little-endian bytes."""
         return b"".join(map(self.token_bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+
+
+def shared_codec(spark: SparkSession, path: str) -> Callable[[], BytePairCodec]:
+    """Gives tasks the codec of a vocabulary file, which only the caller reads."""
+    return once_per_worker(spark, BytePairCodec, Path(path).read_text(encoding="utf-8"))

@@ -25,6 +25,9 @@ WINDOW = 16
 #: Documents that are neighbours by id are handled in groups of about this size.
 GROUP = 1024
 
+#: Groups whose boundaries are small enough to send to every task (32 MB).
+MOST_GROUPS = 2_000_000
+
 _BLANKS = r"[\x20\x09-\x0D]+"
 _LOW = 0xFFFFFFFF
 
@@ -34,7 +37,7 @@ def _least_with_later(step: int) -> Column:
 
 
 def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add ``name``: array of (position, hash) of the kept runs of ``text``.
+    """Add ``name``: ``positions`` and ``hashes`` of the kept runs of ``text``.
 
     The steps are columns of their own, so that each is evaluated once.
     """
@@ -51,18 +54,21 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
         step *= 2
     full = F.slice("_least", 1, F.greatest(F.size("_least") - WINDOW + 1, F.lit(1)))
     kept = F.transform(F.array_distinct(full), lambda x: (F.lit(_LOW) - x.bitwiseAND(F.lit(_LOW))).cast("int"))
-    chosen = F.transform(kept, lambda i: F.struct(i.alias("position"), F.get("_runs", i).alias("hash")))
-    return rows.withColumn(name, chosen).drop("_words", "_runs", "_least")
+    rows = rows.withColumn("_kept", kept)
+    hashes = F.transform("_kept", lambda i: F.get("_runs", i))
+    chosen = F.struct(F.col("_kept").alias("positions"), hashes.alias("hashes"))
+    return rows.withColumn(name, chosen).drop("_words", "_runs", "_least", "_kept")
 
 
 def as_text(fingerprint: str) -> Column:
     """``position:hash`` of each kept run, in order."""
-    return F.array_join(F.transform(fingerprint, lambda x: F.concat(x["position"], F.lit(":"), F.hex(x["hash"]))), " ")
+    pair = lambda position, value: F.concat(position, F.lit(":"), F.hex(value))
+    return F.array_join(F.zip_with(f"{fingerprint}.positions", f"{fingerprint}.hashes", pair), " ")
 
 
 def likeness(one: str, other: str) -> Column:
     """Shared share of the distinct hashes of two fingerprints."""
-    a, b = F.col(f"{one}.hash"), F.col(f"{other}.hash")
+    a, b = F.col(f"{one}.hashes"), F.col(f"{other}.hashes")
     union = F.size(F.array_union(a, b))
     return F.when(union == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / union)
 
@@ -81,6 +87,8 @@ def with_next_document(docs: DataFrame) -> DataFrame:
     above = F.lead("_group").over(Window.orderBy("_group"))
     first = F.min("_group").over(Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     ends = ends.select("top", F.coalesce(above, first).alias("_to"))
+    if count < MOST_GROUPS * GROUP:
+        ends = F.broadcast(ends)  # two numbers a group
     guests = docs.join(ends, F.col("doc_id") == F.col("top")).select(*docs.columns, F.col("_to").alias("_group"))
     both = grouped.withColumn("_guest", F.lit(False)).unionByName(guests.withColumn("_guest", F.lit(True)))
     order = Window.partitionBy("_group").orderBy("_guest", F.desc("doc_id"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from unitecon.functions.shipping import ship_by_value
 from unitecon.llm import fingerprints, html_text, id_files, language_model, line_dedup, mixing, near_dedup, quality, rules
-from unitecon.llm.bpe import BytePairCodec
+from unitecon.llm.bpe import shared_codec
 from unitecon.llm.text import as_bytes, map_columns
 from unitecon.sources.workspace import run_folder
 
@@ -98,9 +98,10 @@ def judge_by_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every text and the text they decode to, as digests."""
-    path = _tokenizer()
+    own_codec = shared_codec(spark, _tokenizer())
 
-    def digest(batch: pa.RecordBatch, codec: BytePairCodec) -> dict[str, object]:
+    def digest(batch: pa.RecordBatch) -> dict[str, object]:
+        codec = own_codec()
         ids = codec.encode_batch([text or "" for text in batch.column("text").to_pylist()])
         return {
             "doc_id": batch.column("doc_id"),
@@ -110,7 +111,7 @@ def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
         }
 
     schema = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
-    return map_columns(_documents(spark, folder), digest, schema, lambda: BytePairCodec(path))
+    return map_columns(_documents(spark, folder), digest, schema)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

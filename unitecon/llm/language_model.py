@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unitecon.functions.shipping import ship_by_value
-from unitecon.llm.text import as_bytes, join_hashes, map_columns, materialise, mix, word_hashes
+from unitecon.llm.text import as_bytes, join_hashes, map_columns, materialise, mix, once_per_worker, word_hashes
 
 ship_by_value(__name__)
 
@@ -70,11 +70,11 @@ def _tokens(text: bytes | None) -> np.ndarray:
     return np.append(word_hashes(text), END)
 
 
-def _pair_keys(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What precedes each token, and a key of both. The key starts with the
-    range of the second, so that a pair lies in the range of its last word."""
+def _pair_keys(tokens: np.ndarray) -> np.ndarray:
+    """A key of each token and the one before. It starts with the range of the
+    second, so that a pair lies in the range of its last word."""
     before = np.append(END, tokens[:-1])
-    return before, (tokens & _RANGE) | (join_hashes([before, tokens]) & ~_RANGE)
+    return (tokens & _RANGE) | (join_hashes([before, tokens]) & ~_RANGE)
 
 
 #: Leading bits that give a hash its range.
@@ -97,7 +97,7 @@ def count_ngrams(docs: DataFrame, ranges: int) -> DataFrame:
             tokens = np.concatenate(held)
             rows = []
             words, word_counts = _sorted_counts(tokens)
-            pairs, pair_counts = _sorted_counts(_pair_keys(tokens)[1])  # every text ends with END
+            pairs, pair_counts = _sorted_counts(_pair_keys(tokens))  # every text ends with END
             edges = range_starts(ranges)
             at_word = [0, *np.searchsorted(words, edges), len(words)]
             at_pair = [0, *np.searchsorted(pairs, edges), len(pairs)]
@@ -209,15 +209,16 @@ def score_texts(docs: DataFrame, training: DataFrame, held_out: Column) -> DataF
 
     def scores(number: int) -> DataFrame:
         rows = model.where(F.col("range").between(number * RANGES, (number + 1) * RANGES - 1)).collect()
-        shard = spark.sparkContext.broadcast(Shard(rows, ranges))
+        own_shard = once_per_worker(spark, lambda rows: Shard(rows, ranges), [row.asDict() for row in rows])
 
         def score(batch: pa.RecordBatch) -> dict[str, object]:
-            made = [_score_text(text, shard.value, floor, all_) for text in as_bytes(batch.column("text"))]
-            sizes, known, base, full = zip(*made)
+            texts = as_bytes(batch.column("text"))
+            made = [_score_some(texts[i : i + 500], own_shard(), floor, all_) for i in range(0, len(texts), 500)]
+            sizes, known, base, full = map(np.concatenate, zip(*made))
             return {
                 "doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"), "doc_key": batch.column("doc_key"),
-                "n_tokens": pa.array(sizes, pa.int64()), "n_known": pa.array(known, pa.int64()),
-                "base_score": pa.array(base, pa.float64()), "score": pa.array(full, pa.float64()),
+                "n_tokens": sizes, "n_known": known,
+                "base_score": base, "score": full,
             }
 
         source = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), held_out.alias("held_out"), F.xxhash64("doc_id", "text").alias("doc_key"), "text")
@@ -235,13 +236,20 @@ def score_texts(docs: DataFrame, training: DataFrame, held_out: Column) -> DataF
     return found.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"), "base_score", "score")
 
 
-def _score_text(text: bytes | None, shard: Shard, floor: float, all_: float) -> tuple[int, int, float, float]:
-    """Tokens, known tokens, base score and score, as far as the shard knows."""
-    tokens = _tokens(text)
-    before, keys = _pair_keys(tokens)
-    own, context = shard.holds(tokens), shard.holds(before)
-    counts = shard.count_words(tokens[own])
-    base = (counts + floor) / all_ if all_ else np.full(len(counts), 1.0)
-    top = np.log10(shard.count_pairs(keys[own]) + WEIGHT * base).sum()
-    under = np.log10(shard.count_words(before[context]) + WEIGHT).sum()
-    return len(tokens), int((counts > 0).sum()), float(np.log10(base).sum()), float(top - under)
+def _score_some(texts: list[bytes | None], shard: Shard, floor: float, all_: float) -> list[np.ndarray]:
+    """Tokens, known tokens, base score and score of texts, as far as the shard knows."""
+    each = [_tokens(text) for text in texts]
+    tokens, sizes = np.concatenate(each), np.array([len(own) for own in each])
+    keys = _pair_keys(tokens)  # every text ends with END
+    own = shard.holds(tokens)
+    counts, known = np.zeros(len(tokens), np.int64), np.zeros(len(tokens), np.int64)
+    counts[own] = shard.count_words(tokens[own])
+    known[own] = counts[own] > 0
+    base = (counts[own] + floor) / all_
+    base_logs, logs = np.zeros(len(tokens)), np.zeros(len(tokens))
+    base_logs[own] = np.log10(base)
+    logs[own] = np.log10(shard.count_pairs(keys[own]) + WEIGHT * base)
+    context, uses = np.roll(own, 1), np.roll(counts, 1)  # of the token before
+    logs[context] -= np.log10(uses[context] + WEIGHT)
+    starts = np.cumsum(sizes) - sizes
+    return [sizes, *(np.add.reduceat(values, starts) for values in (known, base_logs, logs))]

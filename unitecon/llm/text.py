@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unitecon.functions.shipping import ship_by_value
@@ -103,20 +103,15 @@ def map_columns(
     rows: DataFrame,
     make: Callable[..., dict[str, object]],
     schema: str,
-    start: Callable[[], object] | None = None,
 ) -> DataFrame:
-    """Replace the columns of ``rows`` batch by batch.
-
-    ``make(batch)`` (or ``make(batch, state)`` when ``start`` builds a state
-    once per task) returns the output columns as arrays or lists.
-    """
+    """Replace the columns of ``rows`` batch by batch; ``make(batch)`` returns
+    the new ones as arrays or lists."""
     names = [field.split()[0] for field in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = (start(),) if start else ()
         for batch in batches:
             if batch.num_rows:
-                made = make(batch, *state)
+                made = make(batch)
                 yield pa.RecordBatch.from_arrays(
                     [x if isinstance(x, pa.Array) else pa.array(x) for x in map(made.get, names)], names
                 )
@@ -124,6 +119,20 @@ def map_columns(
     return rows.mapInArrow(run, schema)
 
 
+def once_per_worker(spark: SparkSession, make: Callable[[object], object], data: object) -> Callable[[], object]:
+    """Sends ``data`` to every worker and builds ``make(data)`` there when it is
+    first asked for; later tasks of the same worker get the same object."""
+    kept = spark.sparkContext.broadcast({"data": data})
+
+    def get() -> object:
+        held = kept.value
+        if "made" not in held:
+            held["made"] = make(held.pop("data"))
+        return held["made"]
+
+    return get
+
+
 def document_key() -> Column:
     """Tells rows apart by id and text, so repeated rows are one document and
     a missing or reused id does not merge different texts."""
