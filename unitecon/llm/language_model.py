@@ -185,7 +185,7 @@ class Shard:
         if not len(self.filter):
             return found
         part = np.searchsorted(self.edges, keys & _RANGE, "right")
-        while len(open_):
+        while len(open_) and level < 64:
             for probe in range(PROBES):
                 if len(open_):
                     own = part[open_]
