@@ -96,7 +96,7 @@ def test_rule_measures_equal_plain_counts(odd_docs, no_docs):
 def test_the_order_of_rules_never_changes_who_passes(odd_docs):
     every = rules.BASE_RULES + rules.TEXT_RULES
     rows = rules.with_measures(odd_docs).select(rules.first_broken(every).alias("a"), rules.first_broken(every[::-1]).alias("b"))
-    assert rows.where("(a is null) <> (b is null)").count() == 0
+    assert all((row.a is None) == (row.b is None) for row in rows.collect())
 
 
 def test_winnowing_keeps_the_rightmost_least_run(spark):
@@ -140,8 +140,9 @@ def test_language_model_base_scores_are_exact_for_any_number_of_shards(odd_docs,
             base = sum(math.log10((train[t] + 0.5) / (total + 0.5 * (kinds + 1))) for t in own)
             assert row.train_tokens == total and row.n_known == sum(train[t] > 0 for t in own)
             assert row.base_score == pytest.approx(base)
-        results.append(sorted(r.score for r in got))
-    assert results[0] == pytest.approx(results[1], rel=0.5)  # counts are known to a factor of two
+        results.append(sorted((r.doc_id or 0, r.n_tokens, r.score) for r in got))
+    for (_, size, one), (_, _, other) in zip(*results):  # pair counts are known to a factor of two
+        assert abs(one - other) <= math.log10(2) * size
     assert language_model.score_texts(no_docs, no_docs, held_out).count() == 0
     assert language_model.score_texts(odd_docs, no_docs, held_out).count() == odd_docs.count()
 

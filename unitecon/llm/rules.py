@@ -38,7 +38,10 @@ class Rule:
 
 def with_measures(docs: DataFrame) -> DataFrame:
     """Add ``n_words, word_chars, n_symbols, n_lines, n_dup_lines,
-    n_repeat_words`` and ``words`` of the whole text."""
+    n_repeat_words`` and ``words`` of the whole text.
+
+    Write or cache the result before filtering by a measure: Spark would move
+    the filter below the steps and repeat them for every word."""
     text = F.coalesce("text", F.lit(""))
     rows = docs.withColumn("words", F.filter(F.split(text, _BLANKS), lambda word: word != ""))
     rows = rows.withColumn("_lines", F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\n\x0b\x0c\r")) != ""))
