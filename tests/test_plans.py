@@ -39,7 +39,7 @@ def test_reports_do_not_window_by_user(spark, name):
     plan = plan_text(getattr(jobs, name)(spark, str(data_dir() / "sf0.001")))
     for line in plan.splitlines():
         if "Window [" in line:
-            assert "partitionBy" not in line or "user_id" not in line
+            assert "user_id" not in line
 
 
 def test_paid_orders_reads_one_column(spark):

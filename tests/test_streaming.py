@@ -107,3 +107,19 @@ def test_counters_equal_batch(spark, scratch_dir):
         .withColumn("reached_five", F.col("deliveries") >= 5)
     )
     assert same_rows(got, want)
+
+
+def test_exports_are_read_whole_and_never_from_old_state(spark, scratch_dir):
+    root = f"{scratch_dir}/stream-export"
+    data = pq.read_table(str(data_dir() / "odd" / "user_actions.parquet"))
+    os.makedirs(root)
+    pq.write_table(data.slice(0, 200), f"{root}/user_actions.parquet")
+    first = live.run_paid_orders(spark, root)
+    assert same_rows(first, orders.paid_orders(spark.read.parquet(f"{root}/user_actions.parquet")))
+    os.rename(f"{root}/user_actions.parquet", f"{root}/replaced")
+    os.makedirs(f"{root}/user_actions.parquet")
+    for i in range(3):
+        pq.write_table(data.slice(i * 300, 300), f"{root}/user_actions.parquet/part-{i}.parquet")
+    second = live.run_paid_orders(spark, root)
+    assert second.count() > 0
+    assert same_rows(second, orders.paid_orders(spark.read.parquet(f"{root}/user_actions.parquet")))

@@ -44,7 +44,7 @@ class VatRule:
         """``round(price / k, 2)`` half away from zero; NULL for a NULL price.
 
         ``price`` is ``decimal(18,2)``; dividing by a small integer keeps
-        thirteen places, so the rounding to two is exact.
+        seven places, enough for the rounding to two to be exact for 6 and 11.
         """
         p = F.col(price) if isinstance(price, str) else price
         divisor = F.when(self.is_reduced(name), F.lit(self.reduced_divisor)).otherwise(

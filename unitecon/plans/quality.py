@@ -127,29 +127,27 @@ class QuarantineCountMismatch(RuntimeError):
 def quarantine_user_actions(tables: Tables, target: str) -> DataFrame:
     """Split customer events into clean and quarantined rows at ``target``.
 
-    One pass writes a table partitioned by ``outcome``: ``outcome=clean``
-    holds the usable events (declared columns only), ``outcome=quarantined``
-    the rest with their ``reason``. Both are replaced on every run. Returns
-    the quarantined rows, after checking that the two parts add up to the
-    input.
+    Writes two tables: ``clean`` holds the usable events (declared columns
+    only), ``quarantined`` the rest with their ``reason``. Both are replaced
+    on every run. Returns the quarantined rows, after checking that the two
+    tables add up to the input.
     """
-    labelled = label_user_actions(tables).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantined"))
-    )
-    labelled.write.mode("overwrite").partitionBy("outcome").parquet(target)
+    labelled = label_user_actions(tables)
+    clean = labelled.where(F.col("reason").isNull()).select(*USER_ACTIONS.fieldNames())
+    clean.write.mode("overwrite").parquet(f"{target}/clean")
+    labelled.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{target}/quarantined")
     spark = tables.user_actions.sparkSession
-    written = spark.read.parquet(target)
-    counts = {r["outcome"]: r["rows"] for r in written.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows")).collect()}
+    quarantined = spark.read.schema(labelled.schema).parquet(f"{target}/quarantined")
+    usable, rejected = clean_user_actions(spark, target).count(), quarantined.count()
     expected = tables.user_actions.count()
-    if sum(counts.values()) != expected:
-        raise QuarantineCountMismatch(f"clean {counts.get('clean', 0)} + quarantined "
-                                      f"{counts.get('quarantined', 0)} != input {expected}")
-    return written.where(F.col("outcome") == "quarantined").select(*USER_ACTIONS.fieldNames(), "reason")
+    if usable + rejected != expected:
+        raise QuarantineCountMismatch(f"clean {usable} + quarantined {rejected} != input {expected}")
+    return quarantined
 
 
 def clean_user_actions(spark: SparkSession, target: str) -> DataFrame:
-    """The clean part written by ``quarantine_user_actions``."""
-    return spark.read.parquet(target).where(F.col("outcome") == "clean").select(*USER_ACTIONS.fieldNames())
+    """The clean table written by ``quarantine_user_actions``."""
+    return spark.read.schema(USER_ACTIONS).parquet(f"{target}/clean")
 
 
 class ReportLawViolated(RuntimeError):
@@ -191,10 +189,8 @@ def consistency_checks(tables: Tables) -> DataFrame:
         F.lit("gross_profit_identity").alias("check_name"),
         (
             _count_if(
-                ~F.coalesce(
-                    F.col("gross_profit") == F.col("revenue") - F.col("tax") - F.col("costs"),
-                    F.lit(False),
-                )
+                # A day of unpriced units only has neither revenue nor profit.
+                ~F.col("gross_profit").eqNullSafe(F.col("revenue") - F.col("tax") - F.col("costs"))
             )
             == 0
         ).alias("passed"),

@@ -37,7 +37,7 @@ def check_schema(df: DataFrame, declared: T.StructType, table: str) -> DataFrame
     for field in declared.fields:
         if field.name not in found:
             problems.append(f"missing column {field.name}")
-        elif found[field.name] != field.dataType:
+        elif found[field.name].simpleString() != field.dataType.simpleString():
             problems.append(
                 f"column {field.name} is {found[field.name].simpleString()}, "
                 f"declared {field.dataType.simpleString()}"

@@ -29,7 +29,7 @@ from unitecon.functions.calendar import event_date
 from unitecon.sources.schemas import DELIVER_ORDER, TABLE_SCHEMAS
 from unitecon.sources.tables import read_table, table_path
 from unitecon.functions.shipping import ship_by_value
-from unitecon.sources.workspace import job_folder
+from unitecon.sources.workspace import job_folder, run_folder
 
 ship_by_value(__name__)
 
@@ -53,6 +53,19 @@ def read_stream(
     return reader.parquet(folder)
 
 
+def read_export_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Stream a whole table of an export, stored as one file or as a folder of parts.
+
+    A stream source must be a folder, so a single file is picked by name from
+    the folder that holds it.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, table))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return read_stream(spark, table_path(root, table), table)
+    return read_stream(spark, root, table, path.getName())
+
+
 def _write_changes(changes: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         (
@@ -328,6 +341,10 @@ def read_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _folder(spark: SparkSession, job: str, root: str, output_root: str | None) -> str:
+    """State of a run: new each time, so that a replaced export never brings
+    back an old result, unless the caller names a root to resume from."""
+    if output_root is None:
+        return run_folder(spark, job)
     return job_folder(spark, f"{job}-{STATE_VERSION}", root, output_root)
 
 
@@ -339,28 +356,28 @@ def _run(query) -> None:
 
 def run_paid_orders(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     folder = _folder(spark, "stream_paid_orders", root, output_root)
-    events = read_stream(spark, root, "user_actions", "user_actions.parquet")
+    events = read_export_stream(spark, root, "user_actions")
     _run(run_upserts(paid_order_updates(events), folder))
     return read_paid_orders(spark, folder)
 
 
 def run_daily_action_counts(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     folder = _folder(spark, "stream_daily_action_counts", root, output_root)
-    events = read_stream(spark, root, "user_actions", "user_actions.parquet")
+    events = read_export_stream(spark, root, "user_actions")
     _run(run_upserts(daily_action_count_updates(events), folder))
     return read_daily_action_counts(spark, folder)
 
 
 def run_courier_day_deliveries(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     folder = _folder(spark, "stream_courier_day_deliveries", root, output_root)
-    events = read_stream(spark, root, "courier_actions", "courier_actions.parquet")
+    events = read_export_stream(spark, root, "courier_actions")
     _run(run_upserts(courier_day_updates(events), folder))
     return read_courier_day_deliveries(spark, folder)
 
 
 def run_user_first_day(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     folder = _folder(spark, "stream_user_first_day", root, output_root)
-    events = read_stream(spark, root, "user_actions", "user_actions.parquet")
+    events = read_export_stream(spark, root, "user_actions")
     _run(run_upserts(user_first_time_updates(events), folder))
     return read_user_first_day(spark, folder)
 
@@ -373,8 +390,8 @@ def run_daily_revenue(
 ) -> DataFrame:
     folder = _folder(spark, "stream_daily_revenue", root, output_root)
     catalogue = products if products is not None else read_table(spark, table_path(root, "products"), "products")
-    orders = read_stream(spark, root, "shop_orders", "shop_orders.parquet")
-    events = read_stream(spark, root, "user_actions", "user_actions.parquet")
+    orders = read_export_stream(spark, root, "shop_orders")
+    events = read_export_stream(spark, root, "user_actions")
     deltas = revenue_delta_updates(order_signals(orders, events, catalogue))
     _run(run_upserts(deltas, folder, transform=_sum_day_deltas))
     return read_daily_revenue(spark, folder)
