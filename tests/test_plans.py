@@ -45,3 +45,19 @@ def test_reports_do_not_window_by_user(spark, name):
 def test_paid_orders_reads_one_column(spark):
     plan = plan_text(jobs.paid_orders(spark, str(data_dir() / "sf0.001")))
     assert "ReadSchema: struct<order_id:bigint>" in plan
+
+
+@pytest.mark.parametrize(
+    ("name", "column", "most"),
+    [
+        ("running_unit_metrics", "user_id", 2),
+        ("daily_unit_metrics", "user_id", 1),
+        ("weekday_audience_totals", "user_id", 1),
+        ("new_user_revenue_share", "user_id", 2),
+        ("courier_delivery_times", "courier_id", 1),
+    ],
+)
+def test_event_logs_are_read_few_times(spark, name, column, most):
+    plan = plan_text(getattr(jobs, name)(spark, str(data_dir() / "sf0.001")))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and column in line]
+    assert 1 <= len(scans) <= most

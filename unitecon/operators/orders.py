@@ -20,27 +20,35 @@ otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from unitecon.functions.calendar import event_date
 from unitecon.functions.decimals import money
 from unitecon.functions.vat import DEFAULT_VAT, VatRule
-from unitecon.operators.relational import with_membership
 from unitecon.sources.tables import Tables
 
 
-def paid_orders(user_actions: DataFrame) -> DataFrame:
-    """``order_id`` of every order with exactly one customer event."""
+def paid_events(user_actions: DataFrame) -> DataFrame:
+    """``order_id, user_id, time`` of the only event of every paid order.
+
+    Over one row, ``min`` is the row's own value, so the count that finds paid
+    orders also returns their event.
+    """
     return (
         user_actions.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
-        .agg(F.count(F.lit(1)).alias("events"))
+        .agg(F.count(F.lit(1)).alias("events"), F.min("user_id").alias("user_id"), F.min("time").alias("time"))
         .where(F.col("events") == 1)
-        .select("order_id")
+        .select("order_id", "user_id", "time")
     )
 
 
+def paid_orders(user_actions: DataFrame) -> DataFrame:
+    """``order_id`` of every order with exactly one customer event."""
+    return paid_events(user_actions).select("order_id")
+
+
 def basket_units(shop_orders: DataFrame) -> DataFrame:
     """One row per basket element, with its 1-based ``position``."""
     return shop_orders.select(
@@ -139,12 +147,17 @@ def action_revenue(tables: Tables) -> DataFrame:
     Starts from ``order_revenue`` (orders with a basket element); each event
     of the order gives one row, and an order without events gives one row
     with NULL ``date``, ``user_id`` and ``action``. ``is_paid`` marks paid
-    orders. All three inputs are keyed by ``order_id``.
+    orders: their events are counted in the shuffle that the join needs anyway.
     """
-    events = tables.user_actions.select("order_id", "user_id", "action", "time")
+    events = tables.user_actions.where(F.col("order_id").isNotNull()).select(
+        "order_id",
+        "user_id",
+        "action",
+        "time",
+        (F.count(F.lit(1)).over(Window.partitionBy("order_id")) == 1).alias("only_event"),
+    )
     pairs = order_revenue(tables).join(events, on="order_id", how="left")
-    flagged = with_membership(pairs, paid_orders(tables.user_actions), "order_id", "is_paid")
-    return flagged.select(
+    return pairs.withColumn("is_paid", F.coalesce("only_event", F.lit(False))).select(
         event_date("time").alias("date"),
         "user_id",
         "order_id",
@@ -160,7 +173,15 @@ def paid_order_events(tables: Tables, vat: VatRule = DEFAULT_VAT) -> DataFrame:
     Columns: ``order_id, user_id, date, revenue, tax``; ``date`` is the
     event's calendar date, which may differ from the creation date.
     """
-    events = tables.user_actions.select("order_id", "user_id", "time")
-    return paid_order_values(tables, vat).join(events, on="order_id", how="inner").select(
-        "order_id", "user_id", event_date("time").alias("date"), "revenue", "tax"
+    return (
+        order_values(tables, vat)
+        .where(F.col("matched_units") > 0)
+        .join(paid_events(tables.user_actions), on="order_id", how="inner")
+        .select(
+            "order_id",
+            "user_id",
+            event_date("time").alias("date"),
+            money(F.col("revenue")).alias("revenue"),
+            money(F.col("tax")).alias("tax"),
+        )
     )

@@ -12,7 +12,7 @@ shuffle, so a hot account costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from unitecon.functions.calendar import event_date
@@ -98,6 +98,43 @@ def daily_new_paying_users(user_actions: DataFrame) -> DataFrame:
     )
 
 
+def daily_first_events(user_actions: DataFrame) -> DataFrame:
+    """Per date with either: ``new_users`` and ``new_paying_users``.
+
+    Counts what ``daily_new_users`` and ``daily_new_paying_users`` count, but
+    in one pass: events are reduced to one row per order and user, each order
+    learns whether any of them cancels it, and each user's first event and
+    first event on a never-cancelled order are aggregated together. Rows
+    without an order stay apart by user, so they don't crowd one partition.
+    """
+    cancels = F.coalesce(F.col("action") == CANCEL_ORDER, F.lit(False))
+    order_users = user_actions.groupBy("order_id", "user_id").agg(
+        F.min("time").alias("time"), F.max(cancels).alias("cancels")
+    )
+    same_order = Window.partitionBy("order_id", F.when(F.col("order_id").isNull(), F.col("user_id")))
+    unknown = user_actions.where(cancels & F.col("order_id").isNull())
+    never_cancelled = F.col("order_id").isNotNull() & ~F.max("cancels").over(same_order)
+    firsts = (
+        order_users.select("user_id", "time", never_cancelled.alias("never_cancelled"))
+        .groupBy("user_id")
+        .agg(F.min("time").alias("first"), F.min(F.when(F.col("never_cancelled"), F.col("time"))).alias("paying"))
+    )
+    paying = F.when(F.col("user_id").isNotNull(), event_date("paying"))
+    days = firsts.select(
+        F.explode(
+            F.array(
+                F.struct(event_date("first").alias("date"), F.lit(1).alias("new"), F.lit(0).alias("pays")),
+                F.struct(paying.alias("date"), F.lit(0).alias("new"), F.lit(1).alias("pays")),
+            )
+        ).alias("day")
+    ).select("day.*")
+    return (
+        days.where(F.col("date").isNotNull() & ((F.col("new") == 1) | ~unknown.exists()))
+        .groupBy("date")
+        .agg(F.sum("new").alias("new_users"), F.sum("pays").alias("new_paying_users"))
+    )
+
+
 def daily_first_action_paid(user_actions: DataFrame) -> DataFrame:
     """Per event date, users whose very first event is on a paid order."""
     counts = (
@@ -131,23 +168,27 @@ def daily_new_user_revenue(tables: Tables) -> DataFrame:
     )
 
 
-def audience_totals(pairs: DataFrame, keys: list[str]) -> DataFrame:
+def audience_totals(pairs: DataFrame, keys: list[str], bit_sets: dict[str, Column] | None = None) -> DataFrame:
     """Revenue and audience counts behind ARPU, ARPPU and AOV, per ``keys``.
 
     ``pairs`` are ``action_revenue`` rows. Columns: ``keys..., revenue, users,
     paying_users, paid_orders``. A paid order has exactly one event, hence
     exactly one pair, so counting paid pairs counts distinct paid orders.
     Distinct users are counted in two aggregation levels, per (keys, user)
-    and then per keys, instead of one multi-distinct aggregate.
+    and then per keys, instead of one multi-distinct aggregate. ``bit_sets``
+    adds columns that hold the OR of whole numbers given per pair.
     """
+    bit_sets = bit_sets or {}
     per_user = pairs.groupBy(*keys, "user_id").agg(
         F.sum(F.when(F.col("is_paid"), F.col("revenue"))).alias("revenue"),
         F.count(F.when(F.col("is_paid"), F.lit(1))).alias("paid_pairs"),
         F.max(F.col("is_paid")).alias("pays"),
+        *[F.bit_or(bits).alias(name) for name, bits in bit_sets.items()],
     )
     return per_user.groupBy(*keys).agg(
         money(F.sum("revenue")).alias("revenue"),
         F.count("user_id").alias("users"),
         F.count(F.when(F.col("pays") & F.col("user_id").isNotNull(), F.lit(1))).alias("paying_users"),
         F.sum("paid_pairs").cast("bigint").alias("paid_orders"),
+        *[F.bit_or(name).alias(name) for name in bit_sets],
     )

@@ -24,6 +24,8 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,9 +41,8 @@ from unitecon.operators.products import OTHER_LABEL, bucket_long_tail, product_r
 from unitecon.operators.relational import running_total
 from unitecon.operators.users import (
     audience_totals,
-    daily_new_paying_users,
+    daily_first_events,
     daily_new_user_revenue,
-    daily_new_users,
 )
 from unitecon.sources.tables import Tables
 
@@ -103,10 +104,8 @@ def running_unit_metrics(tables: Tables) -> DataFrame:
         F.sum(F.when(F.col("is_paid"), F.col("revenue"))).alias("revenue"),
         F.count(F.when(F.col("is_paid"), F.lit(1))).alias("paid_orders"),
     )
-    events = tables.user_actions
-    kept = per_day.join(daily_new_users(events), on="date", how="inner").join(
-        daily_new_paying_users(events), on="date", how="inner"
-    )
+    firsts = daily_first_events(tables.user_actions).where(F.col("new_paying_users") > 0)
+    kept = per_day.join(firsts, on="date", how="inner")
     running = kept.select(
         "date",
         running_total("revenue", "date").alias("revenue"),
@@ -129,12 +128,18 @@ def weekday_audience_totals(
     """Per ISO weekday of event dates in ``[start, end)``: revenue, audience, days.
 
     A user active on two Fridays counts once for Friday. Paid status is
-    decided over all dates, before the range filter.
+    decided over all dates, before the range filter. A weekday's dates are
+    counted in the same aggregation, as bits: one for each week of the range.
     """
-    pairs = _weekday_pairs(tables, start, end)
-    totals = audience_totals(pairs, ["weekday_number"])
-    days = pairs.groupBy("weekday_number").agg(F.count_distinct("date").alias("days"))
-    return totals.join(days, on="weekday_number", how="inner").orderBy("weekday_number")
+    lo, hi = as_date(start), as_date(end)
+    week = F.floor(F.date_diff("date", F.lit(lo)) / 7).cast("int")
+    weeks = {
+        f"weeks_{at}": F.when(F.floor(week / 63) == at, F.call_function("shiftleft", F.lit(1).cast("bigint"), week % 63))
+        for at in range(max((hi - lo).days, 1) // (7 * 63) + 1)
+    }
+    totals = audience_totals(_weekday_pairs(tables, start, end), ["weekday_number"], weeks)
+    days = reduce(add, [F.coalesce(F.bit_count(name), F.lit(0)) for name in weeks])
+    return totals.withColumn("days", days.cast("bigint")).drop(*weeks).orderBy("weekday_number")
 
 
 def weekday_unit_metrics(
