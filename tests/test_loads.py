@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from unitecon.sources.loads import load_table
 from unitecon.sources.tables import SchemaMismatch, table_path
+from unitecon.sources.versions import current_table
 from tests.conftest import data_dir
 
 
@@ -18,7 +19,7 @@ def test_load_keeps_rows_and_replaces(spark, scratch_dir):
     first_count = load_table(spark, source, "shop_orders", target).count()
     again = load_table(spark, source, "shop_orders", target)
     raw = spark.read.parquet(source)
-    assert first_count == again.count() == raw.count()
+    assert first_count == again.count() == raw.count() == current_table(spark, target).count()
     assert again.exceptAll(raw.select(*again.columns)).count() == 0
     empties = again.where(F.size("product_ids") == 0).count()
     nulls = again.where(F.col("product_ids").isNull()).count()

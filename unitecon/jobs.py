@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from unitecon.operators import costs, couriers, orders, products, users
 from unitecon.operators.sequence import number_user_actions
 from unitecon.plans import approximate, diagnostics, quality, reports
-from unitecon.plans.publish import publish, snapshot_tables
+from unitecon.plans.publish import publish
 from unitecon.sources import loads
 from unitecon.sources.tables import Tables
 from unitecon.sources.workspace import job_folder
@@ -286,10 +286,8 @@ def load_courier_actions(spark: SparkSession, root: str, output_root: str | None
 
 
 def publish_reports(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
-    """Snapshot the export, then write the seven reports; one row per report."""
-    folder = job_folder(spark, "publish_reports", root, output_root)
-    tables = snapshot_tables(spark, root, f"{folder}/snapshot")
-    return publish(tables, f"{folder}/reports")
+    """Write the seven reports of the export; one row per report."""
+    return publish(_tables(spark, root), job_folder(spark, "publish_reports", root, output_root))
 
 
 # Streams (run to the end of the available input, then read the live table)

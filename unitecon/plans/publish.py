@@ -1,22 +1,21 @@
 """Publishing the seven reports as tables for a dashboard.
 
-All seven are computed from one snapshot of the inputs: the raw tables are
-first loaded (schema-checked, row-counted) into a snapshot folder, and every
-report reads that snapshot, so appends arriving mid-run cannot make two
-reports disagree.
+All seven are computed from one ``Tables`` bundle. Reading it fixes the list of
+input files, so appends arriving mid-run cannot make two reports disagree.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unitecon.plans import reports
-from unitecon.sources.loads import load_all
 from unitecon.sources.sinks import write_report
 from unitecon.sources.tables import Tables
+from unitecon.sources.versions import make_current, new_version
 
 PUBLISHED_REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
     "revenue_dynamics": reports.revenue_dynamics,
@@ -30,25 +29,28 @@ PUBLISHED_REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
 """The dashboard's reports, by table name, with default parameters."""
 
 
-def snapshot_tables(spark: SparkSession, source_root: str, snapshot_root: str) -> Tables:
-    """Load the raw export into ``snapshot_root`` and read it back."""
-    frames = load_all(spark, source_root, snapshot_root)
-    return Tables(**frames)
+def report_order(name: str) -> list[Column]:
+    """The sort order of a published report."""
+    if name == "product_revenue_share":
+        return [F.desc_nulls_first("revenue"), F.asc_nulls_last("product_name")]
+    if name == "weekday_unit_metrics":
+        return [F.asc("weekday_number")]
+    if name == "daily_unit_metrics":
+        return [F.asc_nulls_last("date")]
+    return [F.asc("date")]
 
 
 def publish(tables: Tables, target_root: str) -> DataFrame:
-    """Write every report to ``target_root/<report>``; return written row counts."""
+    """Replace the table ``target_root/<report>`` of every report.
+
+    Returns ``report, rows`` with the row counts of the written tables.
+    """
     spark = tables.user_actions.sparkSession
     counts = []
     for name, build in PUBLISHED_REPORTS.items():
-        path = f"{target_root}/{name}"
-        write_report(build(tables), path)
-        counts.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(name).alias("report"), "rows"
-            )
-        )
-    result = counts[0]
-    for part in counts[1:]:
-        result = result.unionByName(part)
-    return result
+        table = f"{target_root}/{name}"
+        folder = new_version(table)
+        written = write_report(build(tables), folder, report_order(name))
+        make_current(spark, table, folder)
+        counts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows"))
+    return reduce(DataFrame.unionByName, counts)

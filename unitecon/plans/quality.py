@@ -21,6 +21,7 @@ from unitecon.sources.schemas import (
     USER_ACTIONS,
 )
 from unitecon.sources.tables import Tables
+from unitecon.sources.versions import current_table, make_current, new_version
 
 
 def _count_if(cond) -> F.Column:
@@ -134,10 +135,13 @@ def quarantine_user_actions(tables: Tables, target: str) -> DataFrame:
     """
     labelled = label_user_actions(tables)
     clean = labelled.where(F.col("reason").isNull()).select(*USER_ACTIONS.fieldNames())
-    clean.write.mode("overwrite").parquet(f"{target}/clean")
-    labelled.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{target}/quarantined")
     spark = tables.user_actions.sparkSession
-    quarantined = spark.read.schema(labelled.schema).parquet(f"{target}/quarantined")
+    parts = {"clean": clean, "quarantined": labelled.where(F.col("reason").isNotNull())}
+    for name, rows in parts.items():
+        folder = new_version(f"{target}/{name}")
+        rows.write.parquet(folder)
+        make_current(spark, f"{target}/{name}", folder)
+    quarantined = current_table(spark, f"{target}/quarantined", labelled.schema)
     usable, rejected = clean_user_actions(spark, target).count(), quarantined.count()
     expected = tables.user_actions.count()
     if usable + rejected != expected:
@@ -147,7 +151,7 @@ def quarantine_user_actions(tables: Tables, target: str) -> DataFrame:
 
 def clean_user_actions(spark: SparkSession, target: str) -> DataFrame:
     """The clean table written by ``quarantine_user_actions``."""
-    return spark.read.schema(USER_ACTIONS).parquet(f"{target}/clean")
+    return current_table(spark, f"{target}/clean", USER_ACTIONS)
 
 
 class ReportLawViolated(RuntimeError):

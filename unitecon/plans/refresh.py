@@ -1,35 +1,28 @@
 """Keeping the published reports current as new rows are appended.
 
-A refresh folder holds the accumulated inputs and the published reports:
-
-* ``inputs/<table>/batch=<id>``: each appended batch of raw rows, written
-  with dynamic partition overwrite, so re-ingesting a batch after a stop
-  replaces it instead of adding it twice;
-* ``reports/<report>/version=<id>``: one version of each report per batch;
-* ``reports/<report>/current``: a one-line pointer to the live version,
-  switched only after the new version is fully written.
+Every refresh writes to a folder of its own: the appended raw rows under
+``inputs/<table>`` and the new reports under ``reports/<report>``. Once all of
+it is written, one log row makes that refresh the current one, so a stop at
+any point leaves the earlier reports live. Running a batch again replaces its
+rows instead of adding them twice, and reports the same changes.
 
 Every report depends on history (paid status needs all events of an order;
 first days need all of a user's events; running totals need all earlier
-dates), so a refresh recomputes each report from all accumulated inputs,
-then merges: it compares the new rows with the live version by report key,
-counts the keys whose row changed, was added or was removed, and publishes
-the merged table. Reports are one row per date, weekday or product name, so
-the comparison is small whatever the input size.
-
-Every step is idempotent, so a refresh stopped anywhere is finished by
-running it again with the same batch id.
+dates), so each is computed from all batches, and compared by report key with
+the one it replaces. Reports are one row per date, weekday or product name,
+so that comparison is small whatever the input size.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from unitecon.plans.publish import PUBLISHED_REPORTS
+from unitecon.plans.publish import PUBLISHED_REPORTS, report_order
 from unitecon.sources.schemas import TABLE_SCHEMAS
-from unitecon.sources.tables import Tables, check_schema
+from unitecon.sources.sinks import write_report
+from unitecon.sources.tables import Tables
+from unitecon.sources.versions import finished_versions, make_current, new_version
 
 REPORT_KEYS = {
     "revenue_dynamics": ["date"],
@@ -52,44 +45,6 @@ SUMMARY = T.StructType(
 )
 
 
-def ingest(appended: Tables, root: str, batch_id: str) -> None:
-    """Store one appended batch of the four tables under ``root/inputs``."""
-    frames = {
-        "shop_orders": appended.shop_orders,
-        "products": appended.products,
-        "user_actions": appended.user_actions,
-        "courier_actions": appended.courier_actions,
-    }
-    for name, df in frames.items():
-        (
-            df.withColumn("batch", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(f"{root}/inputs/{name}")
-        )
-
-
-def accumulated(spark: SparkSession, root: str) -> Tables:
-    """All ingested batches of the four tables, schema-checked."""
-    return Tables(
-        **{
-            name: check_schema(spark.read.parquet(f"{root}/inputs/{name}"), schema, name)
-            for name, schema in TABLE_SCHEMAS.items()
-        }
-    )
-
-
-def _current_version(spark: SparkSession, report_root: str) -> str | None:
-    try:
-        row = spark.read.text(f"{report_root}/current").first()
-    except Exception as error:
-        if "PATH_NOT_FOUND" not in str(error):
-            raise
-        return None
-    return row[0] if row else None
-
-
 def changed_keys(new: DataFrame, old: DataFrame | None, keys: list[str]) -> int:
     """Number of keys whose row differs between ``old`` and ``new``."""
     if old is None:
@@ -99,36 +54,34 @@ def changed_keys(new: DataFrame, old: DataFrame | None, keys: list[str]) -> int:
 
 
 def refresh(appended: Tables, root: str, batch_id: str) -> DataFrame:
-    """Ingest ``appended`` as batch ``batch_id`` and bring every report current.
+    """Add ``appended`` as batch ``batch_id`` and bring every report current.
 
     Returns one row per report: live version, rows and changed keys.
     """
     spark = appended.user_actions.sparkSession
-    ingest(appended, root, batch_id)
-    tables = accumulated(spark, root)
+    others = [row for row in finished_versions(spark, root) if row.label != batch_id]
+    folder = new_version(root)
+    for name in TABLE_SCHEMAS:
+        getattr(appended, name).write.parquet(f"{folder}/inputs/{name}")
+    batches = {row.label: row.folder for row in others} | {batch_id: folder}
+    tables = Tables(
+        **{
+            name: spark.read.schema(schema).parquet(*[f"{batch}/inputs/{name}" for batch in batches.values()])
+            for name, schema in TABLE_SCHEMAS.items()
+        }
+    )
     summary = []
     for name, build in PUBLISHED_REPORTS.items():
-        report_root = f"{root}/reports/{name}"
-        fresh = build(tables)
-        live = _current_version(spark, report_root)
-        old = None
-        if live is not None and live != batch_id:
-            old = spark.read.schema(fresh.schema).parquet(f"{report_root}/version={live}")
-        path = f"{report_root}/version={batch_id}"
-        fresh.coalesce(1).write.mode("overwrite").parquet(path)
-        written = spark.read.schema(fresh.schema).parquet(path)
-        changes = changed_keys(written, old, REPORT_KEYS[name])
-        spark.createDataFrame([(batch_id,)], "value string").coalesce(1).write.mode("overwrite").text(
-            f"{report_root}/current"
-        )
-        summary.append((name, batch_id, written.count(), changes))
+        written = write_report(build(tables), f"{folder}/reports/{name}", report_order(name))
+        old = spark.read.schema(written.schema).parquet(f"{others[-1].folder}/reports/{name}") if others else None
+        summary.append((name, batch_id, written.count(), changed_keys(written, old, REPORT_KEYS[name])))
+    make_current(spark, root, folder, batch_id)
     return spark.createDataFrame(summary, SUMMARY)
 
 
 def published(spark: SparkSession, root: str, report: str) -> DataFrame:
     """The live version of a published report."""
-    report_root = f"{root}/reports/{report}"
-    version = _current_version(spark, report_root)
-    if version is None:
+    found = finished_versions(spark, root)
+    if not found:
         raise FileNotFoundError(f"{report} has not been published under {root}")
-    return spark.read.parquet(f"{report_root}/version={version}")
+    return spark.read.parquet(f"{found[-1].folder}/reports/{report}")

@@ -2,7 +2,6 @@
 
 from unitecon.sources.loads import (
     RowCountMismatch,
-    load_all,
     load_courier_actions,
     load_products,
     load_shop_orders,
@@ -10,8 +9,9 @@ from unitecon.sources.loads import (
     load_user_actions,
 )
 from unitecon.sources.schemas import TABLE_SCHEMAS
-from unitecon.sources.sinks import read_report, write_report
+from unitecon.sources.sinks import write_report
 from unitecon.sources.tables import SchemaMismatch, Tables, check_schema, read_table, table_path
+from unitecon.sources.versions import current_table
 
 __all__ = [
     "TABLE_SCHEMAS",
@@ -22,11 +22,10 @@ __all__ = [
     "read_table",
     "table_path",
     "load_table",
-    "load_all",
     "load_shop_orders",
     "load_products",
     "load_user_actions",
     "load_courier_actions",
     "write_report",
-    "read_report",
+    "current_table",
 ]

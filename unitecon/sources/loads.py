@@ -3,8 +3,8 @@
 A load reads one raw table with its declared schema (failing before anything
 is written if a column is missing or retyped), keeps every row exactly as it
 arrived (repeats, NULLs, odd spellings and late rows are all meaningful to
-the reports), replaces the target table, and verifies the written row count
-against the input's.
+the reports), verifies the written row count against the input's, and only
+then replaces the target table (see ``sources.versions``).
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from unitecon.sources.schemas import TABLE_SCHEMAS
 from unitecon.sources.tables import check_schema, read_table, table_path
+from unitecon.sources.versions import make_current, new_version
 from unitecon.sources.workspace import job_folder
 
 
@@ -21,28 +22,22 @@ class RowCountMismatch(RuntimeError):
 
 
 def load_table(spark: SparkSession, source: str, table: str, target: str) -> DataFrame:
-    """Copy raw ``table`` at ``source`` to Parquet ``target``, replacing it.
+    """Copy raw ``table`` at ``source`` to the table ``target``, replacing it.
 
     Returns the written table, read back with its declared schema.
     """
     df = read_table(spark, source, table)
     expected = df.count()
-    df.write.mode("overwrite").parquet(target)
-    written = check_schema(spark.read.parquet(target), TABLE_SCHEMAS[table], table)
+    folder = new_version(target)
+    df.write.parquet(folder)
+    written = check_schema(spark.read.parquet(folder), TABLE_SCHEMAS[table], table)
     actual = written.count()
     if actual != expected:
         raise RowCountMismatch(f"{table}: wrote {actual} rows, read {expected}")
+    make_current(spark, target, folder)
     return written
 
 
-def load_all(spark: SparkSession, source_root: str, target_root: str) -> dict[str, DataFrame]:
-    """Load the four raw tables of an export into ``target_root/<table>``."""
-    return {
-        name: load_table(spark, table_path(source_root, name), name, f"{target_root}/{name}")
-        for name in TABLE_SCHEMAS
-    }
-
-
 def _load_job(spark: SparkSession, source_root: str, table: str, target_root: str | None) -> DataFrame:
     target = f"{job_folder(spark, 'tables', source_root, target_root)}/{table}"
     return load_table(spark, table_path(source_root, table), table, target)

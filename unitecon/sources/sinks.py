@@ -7,20 +7,10 @@ empty report still writes a table with its full schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 
 
-def write_report(df: DataFrame, path: str) -> DataFrame:
-    """Write a sorted report to ``path``, replacing earlier content.
-
-    ``df`` must already be sorted; ``coalesce(1)`` keeps that order without a
-    shuffle. Returns the written table read back.
-    """
-    df.coalesce(1).write.mode("overwrite").parquet(path)
-    spark = df.sparkSession
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """Read a published report table."""
-    return spark.read.parquet(path)
+def write_report(report: DataFrame, path: str, order: list[Column]) -> DataFrame:
+    """Write a report to the new folder ``path``, sorted by ``order``; return it read back."""
+    report.repartition(1).sortWithinPartitions(*order).write.parquet(path)
+    return report.sparkSession.read.schema(report.schema).parquet(path)
