@@ -147,6 +147,35 @@ def test_language_model_base_scores_are_exact_for_any_number_of_shards(odd_docs,
     assert language_model.score_texts(odd_docs, no_docs, held_out).count() == odd_docs.count()
 
 
+def _shard(text: str) -> language_model.Shard:
+    """Model of one text in a single hash range."""
+    tokens = language_model._tokens(text.encode())
+    words, counts = np.unique(tokens, return_counts=True)
+    pairs, pair_counts = np.unique(language_model._pair_keys(tokens), return_counts=True)
+    levels = 1 + np.log2(pair_counts).astype(np.int64)
+    row = {"range": 0, "words": words.tobytes(), "word_counts": counts.tobytes(), "filter": language_model.fill_filter(pairs, levels)}
+    return language_model.Shard([row], 1)
+
+
+def test_probabilities_after_a_rare_word_add_up_to_one():
+    shard = _shard(" ".join(f"w{i}" for i in range(20_000)))
+    base, sums = shard.counts / shard.counts.sum(), []
+    for before in shard.words[:100]:
+        keys = language_model._pair_keys(np.column_stack([np.full(len(base), before), shard.words]).ravel())[1::2]
+        sums.append(((shard.count_pairs(keys) + language_model.WEIGHT * base) / (1 + language_model.WEIGHT)).sum())
+    assert np.mean(sums) == pytest.approx(1, abs=0.05)  # some counts are a level too high
+
+
+def test_pairs_with_an_unknown_word_never_count(monkeypatch):
+    monkeypatch.setattr(language_model, "FIRST_PROBES", 1)  # half of all absent pairs seem present
+    shard, total = _shard(" ".join(f"w{i}" for i in range(1000))), 1001
+    base = 0.5 / total
+    texts = [" ".join(f"new{i}-{k}" for k in range(5)).encode() for i in range(50)]
+    got = language_model._score_some(texts, shard, 0.5, total)[3]
+    words = np.log10(language_model.WEIGHT * base / (1 + language_model.WEIGHT)) + 4 * np.log10(base)
+    assert got == pytest.approx(words + np.log10(1.5 / total))
+
+
 def test_quality_is_learnt_and_never_from_held_out_rows(spark, odd_docs, no_docs):
     draw = random.Random(4)
     good = lambda: " ".join(draw.choice(["sun", "rain", "the", "of", "river", "stone"]) for _ in range(60))

@@ -3,7 +3,8 @@
 Counts of word pairs are stored by magnitude: a pair seen c times is entered
 once for each level up to 1 + floor(log2 c). A reader asks for level 1, 2, ...
 until one is missing, and so finds the count to within a factor of two at
-little more than a byte a pair. With the exact counts of single words the
+four to five bytes a pair. Most of them are for level 1, which tells pairs that
+occurred from the far more numerous ones that never did. With the exact counts of single words the
 probability of word w after word u is
 
     (pairs(u, w) + weight * base(w)) / (words(u) + weight).
@@ -35,12 +36,17 @@ from unitecon.llm.text import as_bytes, join_hashes, map_columns, materialise, m
 ship_by_value(__name__)
 
 #: Training text whose pairs fill one shard of the filter.
-SHARD_BYTES = 2 << 30
+SHARD_BYTES = 512 << 20
 
 #: Hash ranges of a shard, counted in parallel.
 RANGES = 32
 
-#: Bits asked for each level; one in 2**PROBES absent levels is taken for present.
+#: Bits asked for level 1; one in 2**FIRST_PROBES absent pairs is taken for
+#: present. A word can be followed by any of the vocabulary, so this must stay
+#: far below one in all words for probabilities to add up to one.
+FIRST_PROBES = 24
+
+#: Bits asked for each higher level; one in 2**PROBES pairs is counted a level too high.
 PROBES = 6
 
 #: How many words' worth of evidence the base probability counts for.
@@ -136,19 +142,24 @@ def count_ngrams(docs: DataFrame, ranges: int) -> DataFrame:
     )
 
 
+def _probes(level: int) -> range:
+    return range(FIRST_PROBES if level == 1 else PROBES)
+
+
 def _bits(keys: np.ndarray, level: int, probe: int, size: np.ndarray | int) -> np.ndarray:
     """Bit asked by one probe for a level of each key."""
-    seed = np.uint64((level * PROBES + probe + 1) * 0x9E3779B97F4A7C15 & (1 << 64) - 1)
+    seed = np.uint64((level * FIRST_PROBES + probe + 1) * 0x9E3779B97F4A7C15 & (1 << 64) - 1)
     return ((mix(keys ^ seed) >> np.uint64(32)) * size) >> np.uint64(32)
 
 
 def fill_filter(keys: np.ndarray, levels: np.ndarray) -> bytes:
     """Bloom filter with levels 1 to ``levels`` of each key."""
-    size = np.uint64(8 * max(8, int(levels.sum() * PROBES * 1.4427 / 8)))
+    entries = len(keys) * FIRST_PROBES + int((levels - 1).sum()) * PROBES
+    size = np.uint64(8 * max(8, int(entries * 1.4427 / 8)))
     bits = np.zeros(int(size), bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
         there = keys[levels >= level]
-        for probe in range(PROBES):
+        for probe in _probes(level):
             bits[_bits(there, level, probe, size)] = True
     return np.packbits(bits).tobytes()
 
@@ -186,7 +197,7 @@ class Shard:
             return found
         part = np.searchsorted(self.edges, keys & _RANGE, "right")
         while len(open_) and level < 64:
-            for probe in range(PROBES):
+            for probe in _probes(level):
                 if len(open_):
                     own = part[open_]
                     bit = _bits(keys[open_], level, probe, self.bits[own]).astype(np.int64) + self.first[own]
@@ -208,8 +219,9 @@ def score_texts(docs: DataFrame, training: DataFrame, held_out: Column) -> DataF
     floor, all_ = 0.5, total + 0.5 * (kinds + 1)
 
     def scores(number: int) -> DataFrame:
-        rows = model.where(F.col("range").between(number * RANGES, (number + 1) * RANGES - 1)).collect()
-        own_shard = once_per_worker(spark, lambda rows: Shard(rows, ranges), [row.asDict() for row in rows])
+        rows = model.where(F.col("range").between(number * RANGES, (number + 1) * RANGES - 1))
+        held = [row.asDict() for row in rows.toLocalIterator()]  # the driver's JVM holds one part at a time
+        own_shard = once_per_worker(spark, lambda rows: Shard(rows, ranges), held)
 
         def score(batch: pa.RecordBatch) -> dict[str, object]:
             texts = as_bytes(batch.column("text"))
@@ -248,8 +260,11 @@ def _score_some(texts: list[bytes | None], shard: Shard, floor: float, all_: flo
     base = (counts[own] + floor) / all_
     base_logs, logs = np.zeros(len(tokens)), np.zeros(len(tokens))
     base_logs[own] = np.log10(base)
-    logs[own] = np.log10(shard.count_pairs(keys[own]) + WEIGHT * base)
     context, uses = np.roll(own, 1), np.roll(counts, 1)  # of the token before
+    possible = own & (counts > 0) & (~context | (uses > 0))  # no pair has an unknown word
+    pairs = np.zeros(len(tokens))
+    pairs[possible] = shard.count_pairs(keys[possible])
+    logs[own] = np.log10(pairs[own] + WEIGHT * base)
     logs[context] -= np.log10(uses[context] + WEIGHT)
     starts = np.cumsum(sizes) - sizes
     return [sizes, *(np.add.reduceat(values, starts) for values in (known, base_logs, logs))]
