@@ -206,3 +206,19 @@ def test_articles_are_read_without_what_surrounds_them(spark):
     for i in range(1, 9):
         assert got[i] == f"word{i} & more First bold word{i}. After that one {'two' * i}"
     assert got[20] == got[21] == "" and got[22].startswith("only & more") and got[23] == "just text"
+
+
+def test_wrappers_do_not_grow_with_ids_of_single_pages():
+    wrapper = []
+    for i in range(30):
+        page = f'<div id="page-{i}"><article id="post-{i}" class="post post-{i} tag-{chr(97 + i % 26)}"><p>Story {i}</p></article></div>'
+        wrapper = html_text.align(wrapper, html_text.pattern(html_text.parse(page))) if wrapper else html_text.pattern(html_text.parse(page))
+    assert [part["name"] for part in wrapper] == ["div"]
+    assert [part["name"] for part in wrapper[0]["parts"]] == ["article.post"]
+
+
+def _page_texts(spark, pages: list[str]) -> list[str]:
+    """Texts of pages of one host."""
+    rows = [(i, f"http://one.example/{i}", page) for i, page in enumerate(pages)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    return [row.text for row in found.orderBy("page_id").collect()]

@@ -36,7 +36,10 @@ _PARTS = (
     r"(?is)<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|select|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?/][^>]*>|([^<]+|<)"
 )
-_CLASS = r"(?i)\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))"
+_CLASS = r"(?i)(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))"
+
+#: Class names that tell one page from another rather than parts of the template.
+_OWN_CLASS = re.compile(r"\d|^(?:author|category|tag|term|topic)-")
 
 #: Elements that run inside a line of text; all others part blocks.
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strong strike sub sup time tt u var wbr".split())
@@ -59,7 +62,9 @@ _ASIDE_WORDS = set(
 
 def parse(page: str) -> list:
     """Tree of ``[name, children]`` with texts as strings. Names hold the tag
-    and, after a dot, the words of its class, id and role."""
+    and, each after a dot, its classes and role, and ``-`` if it is not part of
+    an article. Ids and classes of single pages are left out, so that pages of
+    one template have the same names."""
     root: list = ["", []]
     open_ = [root]
     for part in re.finditer(_PARTS, page):
@@ -77,8 +82,11 @@ def parse(page: str) -> list:
                 continue
             while len(open_) > 1 and (open_[-1][0].split(".")[0] == "p" and tag not in _INLINE | _VOID or open_[-1][0].split(".")[0] in _ENDS.get(tag, ())):
                 open_.pop()
-            words = sorted({w for found in re.findall(_CLASS, attributes) for w in re.split(r"[\s_-]+", "".join(found).lower()) if w})
-            node = [".".join([tag, *words]), []]
+            given = [(kind.lower(), word) for kind, *values in re.findall(_CLASS, attributes) for word in "".join(values).lower().split()]
+            classes = sorted({word for kind, word in given if kind != "id" and not _OWN_CLASS.search(word)})
+            parts = {part for _, word in given for part in re.split(r"[_-]+", word)}
+            aside = tag in _ASIDE or not _ASIDE_WORDS.isdisjoint(parts) and tag not in ("html", "body")
+            node = [".".join([tag, *classes, *["-"] * aside]), []]
             open_[-1][1].append(node)
             if tag not in _VOID and not attributes.endswith("/"):
                 open_.append(node)
@@ -86,8 +94,7 @@ def parse(page: str) -> list:
 
 
 def _is_aside(name: str) -> bool:
-    tag, *words = name.split(".")
-    return tag in _ASIDE or not _ASIDE_WORDS.isdisjoint(words) and tag not in ("html", "body")
+    return name.endswith(".-")
 
 
 def pattern(nodes: list) -> list[dict]:
