@@ -222,3 +222,10 @@ def _page_texts(spark, pages: list[str]) -> list[str]:
     rows = [(i, f"http://one.example/{i}", page) for i, page in enumerate(pages)]
     found = html_text.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
     return [row.text for row in found.orderBy("page_id").collect()]
+
+
+@pytest.mark.parametrize("around", ['article class="post tag-social"', 'div class="content has-sidebar"', 'div class="widget"', "form"])
+def test_elements_with_most_of_the_text_are_no_asides(spark, around):
+    story = "<p>Story {0} of a day by the sea, told at some length.</p><figure><img src=x><figcaption>Boat {0}</figcaption></figure>"
+    page = f'<nav>Home</nav><{around}>{story}<div class="share">Tell all</div></{around.split()[0]}><div class="sidebar">Hot {{0}}</div>'
+    assert _page_texts(spark, [page.format(i) for i in range(3)]) == [f"Story {i} of a day by the sea, told at some length. Boat {i}" for i in range(3)]

@@ -51,12 +51,17 @@ _HOLDERS = {"", "html", "body", "article", "main", "div", "section", "center", "
 #: Open elements that end where one of the same group begins.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
-#: Elements, and words of their class or id, that are not part of an article.
-_ASIDE = set("nav aside footer form button dialog menu iframe figcaption".split())
-_ASIDE_WORDS = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus"
-    " footer menu modal nav navbar navigation newsletter notice notices overlay pagination popup promo promoted related"
-    " replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+#: Elements, and classes, ids and roles, that are never part of an article.
+_ASIDE = set("nav aside footer button dialog menu iframe".split())
+_ASIDE_NAMES = set("comment comments comments-area comment-list disqus disqus_thread replies respond".split())
+
+#: The same, unless such an element holds most of the page's running text.
+_MAYBE_ASIDE = {"form"}
+_MAYBE_ASIDE_NAMES = set(
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs cookie cookies cookie-banner cookie-notice consent"
+    " footer main-menu main-nav menu modal nav navbar navigation newsletter notice notices overlay pagination popup promo"
+    " promoted related related-posts share share-buttons sharing sidebar site-footer site-nav social social-share sponsor"
+    " sponsored subscribe toolbar widget".split()
 )
 
 
@@ -67,29 +72,51 @@ def parse(page: str) -> list:
     one template have the same names."""
     root: list = ["", []]
     open_ = [root]
+    starts: list[int | None] = [None]  # running text before each open element that may be an aside
+    ended: list[tuple[list, int]] = []  # these elements and the running text in them
+    running, asides, in_link = 0, 0, False
+
+    def end(depth: int) -> None:
+        nonlocal asides
+        for node, start in zip(open_[depth:], starts[depth:]):
+            asides -= _is_aside(node[0])
+            if start is not None:
+                ended.append((node, running - start))
+        del open_[depth:], starts[depth:]
+
     for part in re.finditer(_PARTS, page):
         _, closing, tag, attributes, text = part.groups()
         if text:
             open_[-1][1].append(html.unescape(text))
+            if not in_link and not asides:
+                running += len(text.strip())
         elif tag:
             tag = tag.lower()
+            in_link = not closing if tag == "a" else in_link
             if tag in _INLINE and not re.search(_CLASS, attributes):
                 continue
             if closing:
                 depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0].split(".")[0] == tag), 0)
                 if depth:
-                    del open_[depth:]
+                    end(depth)
                 continue
             while len(open_) > 1 and (open_[-1][0].split(".")[0] == "p" and tag not in _INLINE | _VOID or open_[-1][0].split(".")[0] in _ENDS.get(tag, ())):
-                open_.pop()
+                end(len(open_) - 1)
             given = [(kind.lower(), word) for kind, *values in re.findall(_CLASS, attributes) for word in "".join(values).lower().split()]
             classes = sorted({word for kind, word in given if kind != "id" and not _OWN_CLASS.search(word)})
-            parts = {part for _, word in given for part in re.split(r"[_-]+", word)}
-            aside = tag in _ASIDE or not _ASIDE_WORDS.isdisjoint(parts) and tag not in ("html", "body")
+            names = {word for _, word in given} if tag not in ("html", "body") else set()
+            aside = tag in _ASIDE or not _ASIDE_NAMES.isdisjoint(names)
             node = [".".join([tag, *classes, *["-"] * aside]), []]
             open_[-1][1].append(node)
             if tag not in _VOID and not attributes.endswith("/"):
+                doubtful = not aside and (tag in _MAYBE_ASIDE or not _MAYBE_ASIDE_NAMES.isdisjoint(names))
                 open_.append(node)
+                starts.append(running if doubtful else None)
+                asides += aside
+    end(1)
+    for node, size in ended:
+        if 2 * size <= running:
+            node[0] += ".-"
     return root[1]
 
 
