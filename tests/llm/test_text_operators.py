@@ -229,3 +229,11 @@ def test_elements_with_most_of_the_text_are_no_asides(spark, around):
     story = "<p>Story {0} of a day by the sea, told at some length.</p><figure><img src=x><figcaption>Boat {0}</figcaption></figure>"
     page = f'<nav>Home</nav><{around}>{story}<div class="share">Tell all</div></{around.split()[0]}><div class="sidebar">Hot {{0}}</div>'
     assert _page_texts(spark, [page.format(i) for i in range(3)]) == [f"Story {i} of a day by the sea, told at some length. Boat {i}" for i in range(3)]
+
+
+def test_stories_are_found_beside_teasers_in_article_elements(spark):
+    page = '<div class="story"><p>{0} is the number of this long story.</p><p>It goes on for {0} more words, and then it ends.</p></div>'
+    page += '<div class="more"><article class="card">Read {0}</article><article class="card">See {0}</article></div>'
+    texts = _page_texts(spark, [page.format(i) for i in range(3)])
+    assert texts == [f"{i} is the number of this long story. It goes on for {i} more words, and then it ends." for i in range(3)]
+    assert _page_texts(spark, ["<ul><li>One<li>Two</ul><article><h1>Head</h1><p>The only page of its host.</p></article>"]) == ["Head The only page of its host."]

@@ -17,6 +17,7 @@ its parent ends; a page that lacks its host's main part is read by itself.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -124,6 +125,10 @@ def _is_aside(name: str) -> bool:
     return name.endswith(".-")
 
 
+def _digest(text: str) -> str:
+    return hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
 def pattern(nodes: list) -> list[dict]:
     """Wrapper of one page: every element once, texts as they are."""
     made = []
@@ -137,28 +142,33 @@ def pattern(nodes: list) -> list[dict]:
 
 
 def _fold(parts: list[dict]) -> list[dict]:
-    """Join neighbours of one kind into a repeated group."""
+    """Join neighbours of one kind into a repeated group, with all their texts."""
     folded: list[dict] = []
     for part in parts:
         if folded and folded[-1]["name"] == part["name"]:
-            folded[-1] = _merge(folded[-1], part) | {"repeated": True}
+            folded[-1] = _merge(folded[-1], part, True) | {"repeated": True}
         else:
             folded.append(part)
     return folded
 
 
-def _merge(a: dict, b: dict) -> dict:
+def _merge(a: dict, b: dict, neighbours: bool = False) -> dict:
+    """Wrapper of both parts. Texts at one place of two pages that differ are a
+    slot; those of neighbours are one text together."""
     flags = {flag: True for flag in ("optional", "repeated") if a.get(flag) or b.get(flag)}
     if a["name"] == "#":
-        same = a["text"] if a["text"] == b["text"] else None
+        if neighbours:
+            same = None if a["text"] is None or b["text"] is None else _digest(f"{a['text']} {b['text']}")
+        else:
+            same = a["text"] if a["text"] == b["text"] else None
         return {"name": "#", "text": same, "chars": a["chars"] + b["chars"]} | flags
-    return {"name": a["name"], "parts": align(a["parts"], b["parts"])} | flags
+    return {"name": a["name"], "parts": align(a["parts"], b["parts"], neighbours)} | flags
 
 
-def align(a: list[dict], b: list[dict]) -> list[dict]:
+def align(a: list[dict], b: list[dict], neighbours: bool = False) -> list[dict]:
     """Wrapper that matches whatever either of two wrappers matches."""
     if [x["name"] for x in a] == [y["name"] for y in b]:
-        return _fold([_merge(x, y) for x, y in zip(a, b)])
+        return _fold([_merge(x, y, neighbours) for x, y in zip(a, b)])
     # Longest common subsequence of names; what it skips is optional.
     best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i in range(len(a) - 1, -1, -1):
@@ -167,7 +177,7 @@ def align(a: list[dict], b: list[dict]) -> list[dict]:
     made, i, j = [], 0, 0
     while i < len(a) or j < len(b):
         if i < len(a) and j < len(b) and a[i]["name"] == b[j]["name"]:
-            made.append(_merge(a[i], b[j]))
+            made.append(_merge(a[i], b[j], neighbours))
             i, j = i + 1, j + 1
         elif j == len(b) or i < len(a) and best[i + 1][j] >= best[i][j + 1]:
             made.append(a[i] | {"optional": True})
@@ -179,8 +189,8 @@ def align(a: list[dict], b: list[dict]) -> list[dict]:
 
 
 def main_part(wrapper: list[dict]) -> str:
-    """Path of the element that holds the pages' own text: the articles if
-    there are any, else the smallest that has most of all slots' text."""
+    """Path of the smallest element that has most of all slots' text. If an
+    article or main element around it has hardly more, it is that one."""
 
     def measure(parts: list[dict], path: str, constant: bool) -> int:
         total = 0
@@ -194,11 +204,11 @@ def main_part(wrapper: list[dict]) -> str:
 
     own: dict[str, int] = {}
     whole = measure(wrapper, "", False) or measure(wrapper, "", True)
-    articles = [path for path in own if path.split("/")[-1].split(".")[0] in ("article", "main")]
-    if articles:
-        return max(articles, key=lambda path: (own[path], -len(path)))
-    holders = [path for path in own if path.split("/")[-1].split(".")[0] in _HOLDERS]
-    return max((path for path in holders if own[path] >= 0.7 * whole), key=lambda path: path.count("/"), default="")
+    tag = lambda path: path.split("/")[-1].split(".")[0]
+    holders = [path for path in own if tag(path) in _HOLDERS and own[path] >= 0.7 * whole]
+    best = max(holders, key=lambda path: (path.count("/"), own[path]), default="")
+    around = [path for path in holders if tag(path) in ("article", "main") and f"{best}/".startswith(f"{path}/") and own[best] >= 0.9 * own[path]]
+    return max(around, key=len, default=best)
 
 
 def text_of(nodes: list, path: str) -> str:
