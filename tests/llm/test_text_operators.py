@@ -237,3 +237,9 @@ def test_stories_are_found_beside_teasers_in_article_elements(spark):
     texts = _page_texts(spark, [page.format(i) for i in range(3)])
     assert texts == [f"{i} is the number of this long story. It goes on for {i} more words, and then it ends." for i in range(3)]
     assert _page_texts(spark, ["<ul><li>One<li>Two</ul><article><h1>Head</h1><p>The only page of its host.</p></article>"]) == ["Head The only page of its host."]
+
+
+def test_stories_with_the_same_opening_are_not_part_of_the_template(spark):
+    opening = "The council of the town gives notice to all who live or work in it that from the first day of the month "
+    page = '<div class="date">May {0}</div><div class="text"><p>' + opening + "road {0} is closed.</p></div>"
+    assert _page_texts(spark, [page.format(i) for i in range(3)]) == [f"{opening}road {i} is closed." for i in range(3)]

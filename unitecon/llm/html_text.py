@@ -130,12 +130,12 @@ def _digest(text: str) -> str:
 
 
 def pattern(nodes: list) -> list[dict]:
-    """Wrapper of one page: every element once, texts as they are."""
+    """Wrapper of one page: every element once, texts as digests."""
     made = []
     for node in nodes:
         if isinstance(node, str):
             if node.strip():
-                made.append({"name": "#", "text": node.strip()[:80], "chars": len(node)})
+                made.append({"name": "#", "text": _digest(node.strip()), "chars": len(node)})
         else:
             made.append({"name": node[0], "parts": pattern(node[1])})
     return _fold(made)
