@@ -102,8 +102,8 @@ def mixing_rates(
     return known.withColumn("rate", _rate(steps, len(domains)))
 
 
-def used(rate: Column, key: Column, certain: float = 0.9) -> Column:
-    """Whether a document is used once: for sure from rate ``certain`` on,
-    else with the probability of its rate, always the same for the same key."""
+def used(rate: Column, key: Column, certain: Column) -> Column:
+    """Whether a document is used once: for sure where ``certain`` holds, else
+    with the probability of its rate, always the same for the same key."""
     draw = F.pmod(F.xxhash64(key, F.lit("use")), F.lit(1_000_000)) / 1_000_000
-    return (rate >= certain) | (draw < rate)
+    return certain | (draw < rate)
