@@ -20,6 +20,8 @@ targets are scaled to sum to one.
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -82,7 +84,7 @@ def mixing_rates(
     ``targets`` gives each domain's share of all words used. The total is
     such that the domain with the largest share is used once; scarcer ones may
     get rates over 1. Steps end when every domain is within ``tolerance`` of
-    the total.
+    its own target; a warning tells if ``most_steps`` were not enough.
     """
     domains = list(targets)
     known = materialise(domain_posteriors(docs, labelled, domains, how))
@@ -94,9 +96,14 @@ def mixing_rates(
     have = words(F.lit(1.0))
     share = np.array([targets[d] for d in domains]) / sum(targets.values())
     total = float(have[share.argmax()] / share.max())
+    allowed = tolerance * total * np.where(share > 0, share, share[share > 0].min())
     steps: list[list[float]] = []
     now = have
-    while total and np.abs(now - share * total).max() > tolerance * total and len(steps) < most_steps:
+    while total and (np.abs(now - share * total) > allowed).any():
+        if len(steps) == most_steps:
+            reached = ", ".join(f"{name} {x:.3%} (target {y:.3%})" for name, x, y in zip(domains, now / total, share))
+            warnings.warn(f"Mixing rates miss their targets after {most_steps} steps: {reached}", stacklevel=2)
+            break
         steps.append(((now - share * total) / np.maximum(have, 1e-9)).tolist())
         now = words(_rate(steps, len(domains)))
     return known.withColumn("rate", _rate(steps, len(domains)))
