@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unitecon.functions.shipping import ship_by_value
-from unitecon.llm import fingerprints, html_text, id_files, language_model, line_dedup, mixing, near_dedup, quality, rules
+from unitecon.llm import fingerprints, html_text, id_files, language_model, line_dedup, mixing, near_dedup, quality, rules, toxicity
 from unitecon.llm.bpe import shared_codec
 from unitecon.llm.text import as_bytes, map_columns
 from unitecon.sources.workspace import run_folder
@@ -146,3 +146,12 @@ def drop_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     return near_dedup.near_duplicates(_documents(spark, folder), shingle_words=3, percent=85)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, and whether it counts as toxic."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang", "text")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~toxicity.held_out())
+    scores = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, labels))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    return scores.select("doc_id", toxicity.held_out().alias("held_out"), "score", predicted.alias("predicted"), "toxic")
