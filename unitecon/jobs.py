@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from unitecon.operators import costs, couriers, orders, products, users
+from unitecon.operators import baskets, costs, couriers, orders, products, users
 from unitecon.operators.sequence import number_user_actions
-from unitecon.plans import approximate, diagnostics, quality, reports
+from unitecon.plans import approximate, customer_value, diagnostics, open_deliveries, quality, reports, restatements
 from unitecon.plans.publish import publish
 from unitecon.sources import loads
 from unitecon.sources.tables import Tables
@@ -192,6 +192,29 @@ def courier_daily_earnings(spark: SparkSession, root: str) -> DataFrame:
     return couriers.courier_daily_earnings(_tables(spark, root))
 
 
+# Decisions: offers, staffing, customers
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.products_bought_together(_tables(spark, root))
+
+
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    return restatements.revenue_restatements(_tables(spark, root))
+
+
+def hourly_open_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return open_deliveries.hourly_open_deliveries(_tables(spark, root).courier_actions)
+
+
+def order_contribution(spark: SparkSession, root: str) -> DataFrame:
+    return customer_value.order_contribution(_tables(spark, root))
+
+
+def cohort_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    return customer_value.cohort_lifetime_value(_tables(spark, root))
+
+
 # Diagnostics
 
 
