@@ -243,3 +243,29 @@ def test_stories_with_the_same_opening_are_not_part_of_the_template(spark):
     opening = "The council of the town gives notice to all who live or work in it that from the first day of the month "
     page = '<div class="date">May {0}</div><div class="text"><p>' + opening + "road {0} is closed.</p></div>"
     assert _page_texts(spark, [page.format(i) for i in range(3)]) == [f"{opening}road {i} is closed." for i in range(3)]
+
+
+#: Made up for the test: markup that never ends, and far more elements than usual.
+HOSTILE = {
+    "nested": ("<div>" * 5000 + "<p>Deep down {0}</p>" + "</div>" * 5000, "Deep down {0}"),
+    "never closed": ("<p>Story {0}</p>" + "<a " * 100_000, "Story {0}"),
+    "open quotes": ("<p>Story {0}</p>" + '<a x="' * 100_001, "Story {0}"),
+    "closed too often": ("<div>" * 20_000 + "Story {0}" + "</p>" * 20_000, "Story {0}"),
+    "glossary": ("<dl>" + "<dt>Word<dd>Sense {0}" * 5000 + "</dl>", " ".join(["Word Sense {0}"] * 5000)),
+}
+
+
+@pytest.mark.parametrize("kind", HOSTILE)
+def test_pages_of_any_shape_are_read(spark, kind):
+    page, text = HOSTILE[kind]
+    assert _page_texts(spark, [page.format(i) for i in range(2)]) == [text.format(i) for i in range(2)]
+
+
+def test_repeated_groups_keep_wrappers_short():
+    draw = random.Random(5)
+    wrapper: list[dict] = []
+    for _ in range(20):
+        body = "".join(f"<{tag}>x</{tag}>" for tag in draw.choices(["h2", "p", "ul"], k=draw.randint(0, 200)))
+        wrapper = html_text.align(wrapper, html_text.pattern(html_text.parse(f"<h1>Head</h1>{body}<hr>")))
+    assert wrapper[0]["name"] == "h1" and sorted(part["name"] for part in wrapper) == ["h1", "h2", "hr", "p", "ul"]
+    assert [part["name"] for part in wrapper if part.get("repeated")] == [part["name"] for part in wrapper[1:4]]

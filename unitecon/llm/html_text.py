@@ -2,8 +2,9 @@
 
 Pages of one host share a template. Their element streams are aligned one
 after another into a wrapper, a regular expression without alternatives: an
-element that some pages lack becomes optional, neighbours of one kind become a
-repeated group, and text that differs between pages becomes a slot. The wrapper
+element that some pages lack becomes optional, elements that return among their
+neighbours become a repeated group with all that stands between them, and text
+that differs between pages becomes a slot. The wrapper
 then tells which part of the template holds the pages' own text, and only
 that part is read from each page.
 
@@ -12,7 +13,9 @@ sends one small wrapper per task; these are aligned in two rounds.
 
 Defined cases: a NULL or empty page has an empty text; a page without a host is
 aligned with others without one; broken and cut-off markup is closed where
-its parent ends; a page that lacks its host's main part is read by itself.
+its parent ends; a tag that never ends is closed by the next one; elements
+nested more than ``MOST_NESTED`` deep are read as part of the one around them; a
+page that lacks its host's main part is read by itself.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ import hashlib
 import html
 import json
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -29,13 +34,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unitecon.functions.shipping import ship_by_value
+from unitecon.llm.text import materialise
 
 ship_by_value(__name__)
 
+#: Depth of the element tree. Browsers bound theirs too, at some hundreds.
+MOST_NESTED = 150
+
+#: Largest table of host names and paths that is sent to every task.
+BROADCAST_BYTES = 32 << 20
+
 #: Comments and elements whose content is never text, tags, and text between them.
-_PARTS = (
-    r"(?is)<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|select|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?/][^>]*>|([^<]+|<)"
+#: Whatever begins a part also ends one, so no stretch of a page is read twice.
+_PARTS = re.compile(
+    r"(?is)<!--.*?(?:-->|\Z)|<svg\b[^<>]*/>|<(script|style|template|noscript|svg|select|textarea|title)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^<>])*+)>?|<[!?/][^<>]*>?|([^<]+|<)"
 )
 _CLASS = r"(?i)(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))"
 
@@ -72,23 +85,26 @@ def parse(page: str) -> list:
     an article. Ids and classes of single pages are left out, so that pages of
     one template have the same names."""
     root: list = ["", []]
-    open_ = [root]
-    starts: list[int | None] = [None]  # running text before each open element that may be an aside
-    ended: list[tuple[list, int]] = []  # these elements and the running text in them
+    open_: list[tuple[list, str, bool, int | None]] = [(root, "", False, None)]  # node, tag, aside, running text before a doubtful one
+    tags: Counter[str] = Counter()  # of open elements
+    ended: list[tuple[list, int]] = []  # doubtful elements and the running text in them
     running, asides, in_link = 0, 0, False
 
-    def end(depth: int) -> None:
+    def end_last() -> str:
         nonlocal asides
-        for node, start in zip(open_[depth:], starts[depth:]):
-            asides -= _is_aside(node[0])
-            if start is not None:
-                ended.append((node, running - start))
-        del open_[depth:], starts[depth:]
-
-    for part in re.finditer(_PARTS, page):
+        node, tag, aside, start = open_.pop()
+        asides -= aside
+        tags[tag] -= 1
+        if start is not None:
+            ended.append((node, running - start))
+        if tag not in _INLINE and len(open_) > MOST_NESTED:
+            node[1].append(" ")
+        return tag
+
+    for part in _PARTS.finditer(page):
         _, closing, tag, attributes, text = part.groups()
         if text:
-            open_[-1][1].append(html.unescape(text))
+            open_[-1][0][1].append(html.unescape(text))
             if not in_link and not asides:
                 running += len(text.strip())
         elif tag:
@@ -97,24 +113,30 @@ def parse(page: str) -> list:
             if tag in _INLINE and not re.search(_CLASS, attributes):
                 continue
             if closing:
-                depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0].split(".")[0] == tag), 0)
-                if depth:
-                    end(depth)
+                while tags[tag] and end_last() != tag:
+                    pass
                 continue
-            while len(open_) > 1 and (open_[-1][0].split(".")[0] == "p" and tag not in _INLINE | _VOID or open_[-1][0].split(".")[0] in _ENDS.get(tag, ())):
-                end(len(open_) - 1)
+            while open_[-1][1] == "p" and tag not in _INLINE | _VOID or open_[-1][1] in _ENDS.get(tag, ()):
+                end_last()
             given = [(kind.lower(), word) for kind, *values in re.findall(_CLASS, attributes) for word in "".join(values).lower().split()]
             classes = sorted({word for kind, word in given if kind != "id" and not _OWN_CLASS.search(word)})
             names = {word for _, word in given} if tag not in ("html", "body") else set()
             aside = tag in _ASIDE or not _ASIDE_NAMES.isdisjoint(names)
-            node = [".".join([tag, *classes, *["-"] * aside]), []]
-            open_[-1][1].append(node)
+            around = open_[-1][0]
+            deep = len(open_) > MOST_NESTED and (asides > 0 or not aside)
+            if deep:
+                around[1].append("" if tag in _INLINE else " ")
+                node = around
+            else:
+                node = [".".join([tag, *classes, *["-"] * aside]), []]
+                around[1].append(node)
             if tag not in _VOID and not attributes.endswith("/"):
-                doubtful = not aside and (tag in _MAYBE_ASIDE or not _MAYBE_ASIDE_NAMES.isdisjoint(names))
-                open_.append(node)
-                starts.append(running if doubtful else None)
+                doubtful = not deep and not aside and (tag in _MAYBE_ASIDE or not _MAYBE_ASIDE_NAMES.isdisjoint(names))
+                open_.append((node, tag, aside, running if doubtful else None))
+                tags[tag] += 1
                 asides += aside
-    end(1)
+    while len(open_) > 1:
+        end_last()
     for node, size in ended:
         if 2 * size <= running:
             node[0] += ".-"
@@ -138,24 +160,39 @@ def pattern(nodes: list) -> list[dict]:
                 made.append({"name": "#", "text": _digest(node.strip()), "chars": len(node)})
         else:
             made.append({"name": node[0], "parts": pattern(node[1])})
-    return _fold(made)
+    return _fold(made, True)
+
 
+def _fold(parts: list[dict], neighbours: bool) -> list[dict]:
+    """Join parts of one kind, so that each name stands once among its neighbours.
 
-def _fold(parts: list[dict]) -> list[dict]:
-    """Join neighbours of one kind into a repeated group, with all their texts."""
+    A name that returns begins another turn of a repeated group, which holds
+    all that came since: ``h2 p p h2 ul`` is a group of ``h2``, ``p`` and ``ul``.
+    Parts that continue a group are marked ``joined``; any of a group of several
+    may be missing from a turn. So a list of any length has a short wrapper.
+    """
     folded: list[dict] = []
+    place: dict[str, int] = {}
+    turns: list[tuple[int, int]] = []
     for part in parts:
-        if folded and folded[-1]["name"] == part["name"]:
-            folded[-1] = _merge(folded[-1], part, True) | {"repeated": True}
-        else:
+        at = place.setdefault(part["name"], len(folded))
+        if at == len(folded):
             folded.append(part)
+        else:
+            folded[at] = _merge(folded[at], part, neighbours)
+            turns.append((at, len(folded)))
+    grouped = 0
+    for start, stop in sorted(turns):
+        for i in range(max(start, grouped), stop):
+            folded[i] = folded[i] | {"repeated": True} | ({"joined": True} if i > start else {})
+        grouped = max(grouped, stop)
     return folded
 
 
 def _merge(a: dict, b: dict, neighbours: bool = False) -> dict:
     """Wrapper of both parts. Texts at one place of two pages that differ are a
     slot; those of neighbours are one text together."""
-    flags = {flag: True for flag in ("optional", "repeated") if a.get(flag) or b.get(flag)}
+    flags = {flag: True for flag in ("optional", "repeated", "joined") if a.get(flag) or b.get(flag)}
     if a["name"] == "#":
         if neighbours:
             same = None if a["text"] is None or b["text"] is None else _digest(f"{a['text']} {b['text']}")
@@ -167,25 +204,31 @@ def _merge(a: dict, b: dict, neighbours: bool = False) -> dict:
 
 def align(a: list[dict], b: list[dict], neighbours: bool = False) -> list[dict]:
     """Wrapper that matches whatever either of two wrappers matches."""
-    if [x["name"] for x in a] == [y["name"] for y in b]:
-        return _fold([_merge(x, y, neighbours) for x, y in zip(a, b)])
-    # Longest common subsequence of names; what it skips is optional.
-    best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-    for i in range(len(a) - 1, -1, -1):
-        for j in range(len(b) - 1, -1, -1):
-            best[i][j] = 1 + best[i + 1][j + 1] if a[i]["name"] == b[j]["name"] else max(best[i + 1][j], best[i][j + 1])
-    made, i, j = [], 0, 0
-    while i < len(a) or j < len(b):
-        if i < len(a) and j < len(b) and a[i]["name"] == b[j]["name"]:
-            made.append(_merge(a[i], b[j], neighbours))
-            i, j = i + 1, j + 1
-        elif j == len(b) or i < len(a) and best[i + 1][j] >= best[i][j + 1]:
-            made.append(a[i] | {"optional": True})
-            i += 1
-        else:
-            made.append(b[j] | {"optional": True})
-            j += 1
-    return _fold(made)
+    place = {part["name"]: j for j, part in enumerate(b)}
+    made: list[dict] = []
+    i = j = 0
+    for next_i, next_j in [*_in_order([(i, place[x["name"]]) for i, x in enumerate(a) if x["name"] in place]), (len(a), len(b))]:
+        made += [part | {"optional": True} for part in a[i:next_i] + b[j:next_j]]
+        if next_i < len(a):
+            made.append(_merge(a[next_i], b[next_j], neighbours))
+        i, j = next_i + 1, next_j + 1
+    return _fold(made, neighbours)
+
+
+def _in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The most of the pairs, given by rising first number, whose second rises too."""
+    ends: list[int] = []  # lowest last number of a rising row of each length
+    lengths = []
+    for _, j in pairs:
+        length = bisect_left(ends, j)
+        ends[length : length + 1] = [j]
+        lengths.append(length)
+    found, want, below = [], len(ends) - 1, float("inf")
+    for pair, length in zip(reversed(pairs), reversed(lengths)):
+        if length == want and pair[1] < below:
+            found.append(pair)
+            want, below = want - 1, pair[1]
+    return found[::-1]
 
 
 def main_part(wrapper: list[dict]) -> str:
@@ -269,7 +312,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
             made = [main_part(json.loads(wrapper)) for wrapper in batch.column("wrapper").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(made, pa.string())], ["known", "path"])
 
-    mains = host_wrappers(rows).mapInArrow(paths, "known string, path string")
+    mains = materialise(host_wrappers(rows).mapInArrow(paths, "known string, path string"))
+    size = mains.agg(F.sum(F.octet_length("known") + F.octet_length("path"))).first()[0] or 0
+    if size <= BROADCAST_BYTES:  # then pages need no shuffle
+        mains = F.broadcast(mains)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
