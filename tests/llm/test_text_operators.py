@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from unitecon.llm import fingerprints, html_text, id_coding, id_files, language_model, quality, rules
+from unitecon.llm import text as words
 from unitecon.llm.bpe import BytePairCodec
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -269,3 +270,15 @@ def test_repeated_groups_keep_wrappers_short():
         wrapper = html_text.align(wrapper, html_text.pattern(html_text.parse(f"<h1>Head</h1>{body}<hr>")))
     assert wrapper[0]["name"] == "h1" and sorted(part["name"] for part in wrapper) == ["h1", "h2", "hr", "p", "ul"]
     assert [part["name"] for part in wrapper if part.get("repeated")] == [part["name"] for part in wrapper[1:4]]
+
+
+def test_long_texts_hash_like_short_ones(monkeypatch):
+    draw = random.Random(6)
+    text = b"".join(draw.choice([b" ", b"\n", b"\x0b", b"ab", b"Xy,", "é".encode(), b"q" * 50]) for _ in range(3000))
+    for kinds in (words.BLANKS, words.PUNCTUATION):
+        monkeypatch.setattr(words, "PIECE_BYTES", 1 << 30)
+        whole = words.word_hashes(text, kinds)
+        for size in (1, 7, 1000):
+            monkeypatch.setattr(words, "PIECE_BYTES", size)
+            assert words.word_hashes(text, kinds).tolist() == whole.tolist()
+            assert len(words.word_hashes(b" " * 20, kinds)) == 0 and len(words.word_hashes(b"x" * 20, kinds)) == 1

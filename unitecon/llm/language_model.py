@@ -39,7 +39,7 @@ ship_by_value(__name__)
 SHARD_BYTES = 512 << 20
 
 #: Hash ranges of a shard, counted in parallel.
-RANGES = 32
+RANGES = 128
 
 #: Bits asked for level 1; one in 2**FIRST_PROBES absent pairs is taken for
 #: present. A word can be followed by any of the vocabulary, so this must stay
@@ -55,7 +55,11 @@ WEIGHT = 4.0
 #: Stands for the end of a text, and for what comes before its first word.
 END = np.uint64(0x0E0D)
 
-_FLUSH = 3_000_000
+#: Tokens that a task counts before it sends their pairs on.
+_FLUSH = 1_000_000
+
+#: Text scored at once.
+_SCORED_BYTES = 1 << 20
 
 
 def _sorted_counts(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -101,6 +105,7 @@ def count_ngrams(docs: DataFrame, ranges: int) -> DataFrame:
 
         def flush() -> pa.RecordBatch:
             tokens = np.concatenate(held)
+            held.clear()
             rows = []
             words, word_counts = _sorted_counts(tokens)
             pairs, pair_counts = _sorted_counts(_pair_keys(tokens))  # every text ends with END
@@ -120,7 +125,7 @@ def count_ngrams(docs: DataFrame, ranges: int) -> DataFrame:
                 size += len(held[-1])
                 if size >= _FLUSH:
                     yield flush()
-                    held, size = [], 0
+                    size = 0
         if held:
             yield flush()
 
@@ -225,7 +230,7 @@ def score_texts(docs: DataFrame, training: DataFrame, held_out: Column) -> DataF
 
         def score(batch: pa.RecordBatch) -> dict[str, object]:
             texts = as_bytes(batch.column("text"))
-            made = [_score_some(texts[i : i + 500], own_shard(), floor, all_) for i in range(0, len(texts), 500)]
+            made = [_score_some(some, own_shard(), floor, all_) for some in _portions(texts)]
             sizes, known, base, full = map(np.concatenate, zip(*made))
             return {
                 "doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"), "doc_key": batch.column("doc_key"),
@@ -248,6 +253,19 @@ def score_texts(docs: DataFrame, training: DataFrame, held_out: Column) -> DataF
     return found.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"), "base_score", "score")
 
 
+def _portions(texts: list[bytes | None]) -> Iterator[list[bytes | None]]:
+    """Neighbouring texts of about ``_SCORED_BYTES`` together."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text or b"") + 100
+        if size >= _SCORED_BYTES:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def _score_some(texts: list[bytes | None], shard: Shard, floor: float, all_: float) -> list[np.ndarray]:
     """Tokens, known tokens, base score and score of texts, as far as the shard knows."""
     each = [_tokens(text) for text in texts]

@@ -7,6 +7,7 @@ UTF-8 bytes keeps every other character, whatever it is, inside its word.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -44,6 +45,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+#: Bytes hashed at once. Longer texts are cut at the next blank, so that memory
+#: does not grow with the text.
+PIECE_BYTES = 1 << 18
+
+_BLANK = re.compile(rb"\s")  # the same six bytes that part words
+
 #: Any odd number; its powers tell positions in a word apart.
 _BASE = 0x9E3779B97F4A7C15
 _powers: list[np.ndarray] = []
@@ -66,6 +73,18 @@ def word_hashes(text: bytes | None, kinds: bytes = BLANKS) -> np.ndarray:
     ``kinds`` gives each byte's kind; words are runs of one kind but 0. A word's
     hash is the sum of its bytes times powers of their positions.
     """
+    if not text:
+        return np.zeros(0, np.uint64)
+    if len(text) > PIECE_BYTES:
+        cuts = [0]
+        while found := _BLANK.search(text, cuts[-1] + PIECE_BYTES):
+            cuts.append(found.end())
+        if len(cuts) > 1:
+            return np.concatenate([_hash_words(text[start:stop], kinds) for start, stop in zip(cuts, [*cuts[1:], len(text)])])
+    return _hash_words(text, kinds)
+
+
+def _hash_words(text: bytes, kinds: bytes) -> np.ndarray:
     if not text:
         return np.zeros(0, np.uint64)
     codes = np.frombuffer(text.translate(FOLD), np.uint8)
