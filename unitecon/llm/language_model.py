@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unitecon.functions.shipping import ship_by_value
-from unitecon.llm.text import as_bytes, join_hashes, map_columns, materialise, mix, once_per_worker, word_hashes
+from unitecon.llm.text import as_bytes, join_hashes, map_columns, materialise, mix, pieces_once_per_worker, word_hashes
 
 ship_by_value(__name__)
 
@@ -174,15 +174,14 @@ class Shard:
 
     def __init__(self, rows: list, ranges: int) -> None:
         rows = sorted(rows, key=lambda row: row["range"])
-        self.words = np.frombuffer(b"".join(row["words"] for row in rows), "<u8")
-        self.counts = np.frombuffer(b"".join(row["word_counts"] for row in rows), "<i8")
-        self.filter = np.frombuffer(b"".join(row["filter"] for row in rows), np.uint8)
+        sizes = np.array([len(row["filter"]) for row in rows], np.int64)
+        take = lambda name, kind: np.frombuffer(b"".join([row.pop(name) for row in rows]), kind)  # frees the rows' own bytes
+        self.words, self.counts, self.filter = take("words", "<u8"), take("word_counts", "<i8"), take("filter", np.uint8)
         starts = np.append(np.uint64(0), range_starts(ranges))
         held = [row["range"] for row in rows] or [0]
         self.edges, self.low = starts[held[1:]], starts[held[0] // RANGES * RANGES]
         after = (held[0] // RANGES + 1) * RANGES
         self.high = starts[after] if after < ranges else None
-        sizes = np.array([len(row["filter"]) for row in rows], np.int64)
         self.first, self.bits = 8 * (np.cumsum(sizes) - sizes), (8 * sizes).astype(np.uint64)
 
     def holds(self, tokens: np.ndarray) -> np.ndarray:
@@ -225,8 +224,7 @@ def score_texts(docs: DataFrame, training: DataFrame, held_out: Column) -> DataF
 
     def scores(number: int) -> DataFrame:
         rows = model.where(F.col("range").between(number * RANGES, (number + 1) * RANGES - 1))
-        held = [row.asDict() for row in rows.toLocalIterator()]  # the driver's JVM holds one part at a time
-        own_shard = once_per_worker(spark, lambda rows: Shard(rows, ranges), held)
+        own_shard = pieces_once_per_worker(spark, lambda rows: Shard(rows, ranges), (row.asDict() for row in rows.toLocalIterator()))
 
         def score(batch: pa.RecordBatch) -> dict[str, object]:
             texts = as_bytes(batch.column("text"))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unitecon.functions.shipping import ship_by_value
-from unitecon.llm.text import FOLD, as_bytes, document_key, hash_lines, map_columns, materialise
+from unitecon.llm.text import FOLD, as_bytes, document_key, hash_lines, map_columns, materialise, unused_name
 
 ship_by_value(__name__)
 
@@ -144,13 +144,14 @@ def line_keep_bitmaps(
     return map_columns(dropped, _bitmaps, "doc_id bigint, doc_key bigint, n_lines int, keep binary")
 
 
-def with_keep_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """``docs`` with the column ``keep_lines`` (NULL: keep every line)."""
-    maps = bitmaps.select(F.col("doc_key").alias("_key"), F.col("doc_id").alias("_id"), F.col("keep").alias("keep_lines"))
+def with_keep_bitmaps(docs: DataFrame, bitmaps: DataFrame, name: str = "keep_lines") -> DataFrame:
+    """``docs`` with a last column ``name`` (NULL: keep every line), which it must not have yet."""
+    own, key, id_ = (unused_name(docs, wish) for wish in ("_own", "_key", "_id"))
+    maps = bitmaps.select(F.col("doc_key").alias(key), F.col("doc_id").alias(id_), F.col("keep").alias(name))
     return (
-        docs.withColumn("_own", document_key())
-        .join(maps, (F.col("_own") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-        .drop("_own", "_key", "_id")
+        docs.withColumn(own, document_key())
+        .join(maps, (F.col(own) == F.col(key)) & F.col("doc_id").eqNullSafe(F.col(id_)), "left")
+        .drop(own, key, id_)
     )
 
 

@@ -152,6 +152,35 @@ def once_per_worker(spark: SparkSession, make: Callable[[object], object], data:
     return get
 
 
+def pieces_once_per_worker(spark: SparkSession, make: Callable[[list], object], rows: Iterable[dict], piece_bytes: int = 8 << 20) -> Callable[[], object]:
+    """As ``once_per_worker`` for ``make(list of rows)``, but sends rows of bytes on
+    as they come, so that the driver never holds more than ``piece_bytes`` of them."""
+    pieces, held, size = [], [], 0
+    for row in rows:
+        held.append(row)
+        size += sum(len(value) for value in row.values() if isinstance(value, (bytes, bytearray)))
+        if size >= piece_bytes:
+            pieces.append(spark.sparkContext.broadcast({"data": held}))
+            held, size = [], 0
+    pieces.append(spark.sparkContext.broadcast({"data": held}))
+
+    def get() -> object:
+        first = pieces[0].value
+        if "made" not in first:
+            first["made"] = make([row for piece in pieces for row in piece.value.pop("data")])
+        return first["made"]
+
+    return get
+
+
+def unused_name(rows: DataFrame, wish: str) -> str:
+    """``wish``, or with underscores if ``rows`` has a column of that name."""
+    taken = {name.lower() for name in rows.columns}
+    while wish.lower() in taken:
+        wish += "_"
+    return wish
+
+
 def document_key() -> Column:
     """Tells rows apart by id and text, so repeated rows are one document and
     a missing or reused id does not merge different texts."""
