@@ -22,7 +22,8 @@ each time; without training texts every word has the same probability.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unitecon.functions.shipping import ship_by_value
-from unitecon.llm.text import as_bytes, join_hashes, map_columns, materialise, mix, pieces_once_per_worker, word_hashes
+from unitecon.llm.text import as_bytes, join_hashes, lent_to_workers, map_columns, materialise, mix, word_hashes
 
 ship_by_value(__name__)
 
@@ -224,9 +225,8 @@ def score_texts(docs: DataFrame, training: DataFrame, held_out: Column) -> DataF
 
     def scores(number: int) -> DataFrame:
         rows = model.where(F.col("range").between(number * RANGES, (number + 1) * RANGES - 1))
-        own_shard = pieces_once_per_worker(spark, lambda rows: Shard(rows, ranges), (row.asDict() for row in rows.toLocalIterator()))
 
-        def score(batch: pa.RecordBatch) -> dict[str, object]:
+        def score(own_shard: Callable[[], Shard], batch: pa.RecordBatch) -> dict[str, object]:
             texts = as_bytes(batch.column("text"))
             made = [_score_some(some, own_shard(), floor, all_) for some in _portions(texts)]
             sizes, known, base, full = map(np.concatenate, zip(*made))
@@ -237,7 +237,9 @@ def score_texts(docs: DataFrame, training: DataFrame, held_out: Column) -> DataF
             }
 
         source = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), held_out.alias("held_out"), F.xxhash64("doc_id", "text").alias("doc_key"), "text")
-        return map_columns(source, score, "doc_id bigint, held_out boolean, doc_key bigint, n_tokens bigint, n_known bigint, base_score double, score double")
+        schema = "doc_id bigint, held_out boolean, doc_key bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+        with lent_to_workers(spark, lambda rows: Shard(rows, ranges), (row.asDict() for row in rows.toLocalIterator())) as own_shard:
+            return materialise(map_columns(source, partial(score, own_shard), schema))
 
     found = scores(0)
     if shards > 1:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -152,9 +153,12 @@ def once_per_worker(spark: SparkSession, make: Callable[[object], object], data:
     return get
 
 
-def pieces_once_per_worker(spark: SparkSession, make: Callable[[list], object], rows: Iterable[dict], piece_bytes: int = 8 << 20) -> Callable[[], object]:
-    """As ``once_per_worker`` for ``make(list of rows)``, but sends rows of bytes on
-    as they come, so that the driver never holds more than ``piece_bytes`` of them."""
+@contextmanager
+def lent_to_workers(spark: SparkSession, make: Callable[[list], object], rows: Iterable[dict], piece_bytes: int = 8 << 20) -> Iterator[Callable[[], object]]:
+    """As ``once_per_worker`` for ``make(list of rows)``, for large data: rows of
+    bytes are sent on as they come, so that the driver never holds more than
+    ``piece_bytes`` of them, and every copy is given up when the block ends. What
+    was computed with them must be materialised by then."""
     pieces, held, size = [], [], 0
     for row in rows:
         held.append(row)
@@ -170,7 +174,11 @@ def pieces_once_per_worker(spark: SparkSession, make: Callable[[list], object],
             first["made"] = make([row for piece in pieces for row in piece.value.pop("data")])
         return first["made"]
 
-    return get
+    try:
+        yield get
+    finally:
+        for piece in pieces:
+            piece.destroy()
 
 
 def unused_name(rows: DataFrame, wish: str) -> str:
