@@ -123,3 +123,20 @@ def test_exports_are_read_whole_and_never_from_old_state(spark, scratch_dir):
     second = live.run_paid_orders(spark, root)
     assert second.count() > 0
     assert same_rows(second, orders.paid_orders(spark.read.parquet(f"{root}/user_actions.parquet")))
+
+
+def test_revenue_of_many_orders_needs_no_python_call_each(spark, scratch_dir):
+    root = f"{scratch_dir}/stream-many"
+    ids = spark.range(6).withColumnRenamed("id", "order_id")
+    time = F.lit("2022-09-01 10:00:00").cast("timestamp_ntz")
+    ids.select("order_id", time.alias("creation_time"), F.array(F.lit(1), F.lit(9)).cast("array<bigint>").alias("product_ids")).write.parquet(f"{root}/orders")
+    ids.where("order_id > 0").select(F.lit(1).cast("bigint").alias("user_id"), "order_id", F.lit("create_order").alias("action"), time.alias("time")).write.parquet(f"{root}/events")
+    products = spark.sql("select 1L as product_id, 'tea' as name, cast(2.5 as decimal(18, 2)) as price")
+    signals = live.order_signals(
+        live.read_stream(spark, f"{root}/orders", "shop_orders"), live.read_stream(spark, f"{root}/events", "user_actions"), products
+    )
+    query = live.run_upserts(live.revenue_delta_updates(signals), f"{root}/state", transform=live._sum_day_deltas)
+    run(query)
+    operators = {state["operatorName"] for progress in query.recentProgress for state in progress["stateOperators"]}
+    assert operators == {"stateStoreSave"}
+    assert [str(row.revenue) for row in live.read_daily_revenue(spark, f"{root}/state").collect()] == ["12.50"]

@@ -17,23 +17,18 @@ Parquet files, with its progress and state in a checkpoint folder:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from unitecon.functions.calendar import event_date
 from unitecon.sources.schemas import DELIVER_ORDER, TABLE_SCHEMAS
 from unitecon.sources.tables import read_table, table_path
-from unitecon.functions.shipping import ship_by_value
 from unitecon.sources.workspace import job_folder, run_folder
 
-ship_by_value(__name__)
-
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 """Bumped whenever a stream's state layout changes, to start new state."""
 
 
@@ -208,23 +203,12 @@ def read_user_first_day(spark: SparkSession, folder: str) -> DataFrame:
 
 # Daily paid revenue from two streams.
 #
-# Orders and customer events are unioned into one stream keyed by order_id.
-# A grouped state per order keeps its creation day, the cents of its matched
-# units, its matched-unit count and its customer-event count, plus what it
-# last contributed to its day. Each change emits the difference, so the
-# daily total is the sum of all differences and can go down as well as up.
+# Orders and customer events are unioned into one stream and totalled by
+# order_id: creation day, cents and number of matched units, customer events.
+# Each change writes the order's present share of its day's revenue, which
+# replaces the earlier one, so a day's total can go down as well as up.
 
-ORDER_SIGNALS = T.StructType(
-    [
-        T.StructField("order_id", T.LongType()),
-        T.StructField("day", T.IntegerType()),
-        T.StructField("cents", T.LongType()),
-        T.StructField("units", T.LongType()),
-        T.StructField("events", T.LongType()),
-    ]
-)
-
-REVENUE_DELTAS = T.StructType(
+ORDER_REVENUE = T.StructType(
     [
         T.StructField("order_id", T.LongType()),
         T.StructField("day", T.IntegerType()),
@@ -233,17 +217,6 @@ REVENUE_DELTAS = T.StructType(
     ]
 )
 
-_ORDER_STATE = T.StructType(
-    [
-        T.StructField("day", T.IntegerType()),
-        T.StructField("cents", T.LongType()),
-        T.StructField("units", T.LongType()),
-        T.StructField("events", T.LongType()),
-        T.StructField("sent_cents", T.LongType()),
-        T.StructField("sent_orders", T.IntegerType()),
-    ]
-)
-
 
 def order_signals(shop_orders: DataFrame, user_actions: DataFrame, products: DataFrame) -> DataFrame:
     """Union of priced-unit signals and customer-event signals, per order."""
@@ -273,65 +246,36 @@ def order_signals(shop_orders: DataFrame, user_actions: DataFrame, products: Dat
     return units.unionByName(events)
 
 
-def _revenue_state(key: tuple, signals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        day, cents, units, events, sent_cents, sent_orders = state.get
-    else:
-        day, cents, units, events, sent_cents, sent_orders = None, 0, 0, 0, 0, 0
-    for frame in signals:
-        days = frame["day"].dropna()
-        if day is None and not days.empty:
-            day = int(days.iloc[0])
-        cents += int(frame["cents"].fillna(0).sum())
-        units += int(frame["units"].sum())
-        events += int(frame["events"].sum())
-    counts = events == 1 and units > 0
-    now_cents = cents if counts else 0
-    now_orders = 1 if counts else 0
-    state.update((day, cents, units, events, now_cents, now_orders))
-    if day is not None and (now_cents != sent_cents or now_orders != sent_orders):
-        yield pd.DataFrame(
-            {
-                "order_id": [key[0]],
-                "day": [day],
-                "cents": [now_cents - sent_cents],
-                "orders": [now_orders - sent_orders],
-            }
-        )
-
-
-def revenue_delta_updates(signals: DataFrame) -> DataFrame:
-    """Per changed order, the change of its contribution to its day."""
-    return signals.groupBy("order_id").applyInPandasWithState(
-        _revenue_state,
-        REVENUE_DELTAS,
-        _ORDER_STATE,
-        "update",
-        GroupStateTimeout.NoTimeout,
+def order_total_updates(signals: DataFrame) -> DataFrame:
+    """Per changed order, its day and its totals so far (update stream)."""
+    return signals.groupBy("order_id").agg(
+        F.min("day").alias("day"), *[F.sum(name).alias(name) for name in ("cents", "units", "events")]
     )
 
 
-DAY_DELTAS = T.StructType(
-    [
-        T.StructField("day", T.IntegerType()),
-        T.StructField("cents", T.LongType()),
-        T.StructField("orders", T.LongType()),
-    ]
-)
-
+def order_shares(batch: DataFrame) -> DataFrame:
+    """What each changed order now adds to its day: nothing unless it is paid.
 
-def _sum_day_deltas(batch: DataFrame) -> DataFrame:
-    return batch.groupBy("day").agg(
-        F.sum("cents").cast("bigint").alias("cents"), F.sum("orders").cast("bigint").alias("orders")
+    Orders without a matched unit so far have no day yet and are left out.
+    """
+    counts = (F.col("events") == 1) & (F.col("units") > 0)
+    return batch.where(F.col("day").isNotNull()).select(
+        "order_id",
+        "day",
+        F.when(counts, F.coalesce("cents", F.lit(0))).otherwise(0).cast("bigint").alias("cents"),
+        counts.cast("int").alias("orders"),
     )
 
 
+# Earlier names of the two steps, which callers may still use.
+revenue_delta_updates = order_total_updates
+_sum_day_deltas = order_shares
+
+
 def read_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Current daily revenue: the sum of all changes per day."""
-    totals = _changes(spark, folder, DAY_DELTAS).groupBy("day").agg(
-        F.sum("cents").alias("cents"), F.sum("orders").alias("orders")
-    )
-    return totals.where(F.col("orders") > 0).select(
+    """Current daily revenue: the sum of the latest shares of all orders."""
+    latest = read_latest(spark, folder, ORDER_REVENUE, ["order_id"]).where(F.col("orders") > 0)
+    return latest.groupBy("day").agg(F.sum("cents").alias("cents")).select(
         F.date_from_unix_date("day").alias("date"),
         (F.col("cents").cast("decimal(38,0)") / F.lit(100)).cast("decimal(38,2)").alias("revenue"),
     )
@@ -392,6 +336,6 @@ def run_daily_revenue(
     catalogue = products if products is not None else read_table(spark, table_path(root, "products"), "products")
     orders = read_export_stream(spark, root, "shop_orders")
     events = read_export_stream(spark, root, "user_actions")
-    deltas = revenue_delta_updates(order_signals(orders, events, catalogue))
-    _run(run_upserts(deltas, folder, transform=_sum_day_deltas))
+    totals = order_total_updates(order_signals(orders, events, catalogue))
+    _run(run_upserts(totals, folder, transform=order_shares))
     return read_daily_revenue(spark, folder)
