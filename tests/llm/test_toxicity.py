@@ -44,3 +44,18 @@ def test_odd_rows_have_scores(spark, odd_docs, no_docs):
 def test_thresholds_part_the_labels():
     assert toxicity.best_threshold(np.array([0.1, 0.9, 0.3]), np.array([0, 1, 0])) == 0.6
     assert toxicity.best_threshold(np.array([0.1, 0.9]), np.array([0, 0])) == toxicity.THRESHOLD
+
+
+def test_every_labelled_row_is_learnt_from(spark):
+    """A made-up word that gives few toxic texts away is learnt, though most of them are outside the first draw."""
+    rows = [(i, "x" if i % 300 else "rare", text + " grimword" * (i % 20 == 1), int(toxic or i % 20 == 1)) for i, _, text, toxic in made_up_rows(3000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, lang string, text string, toxic int")
+    how = toxicity.Training(rows=60)
+    net = toxicity.train_toxicity(docs, docs.select("doc_id", "toxic"), how)
+    fresh = toxicity.Network.fresh(how)
+    assert set(net.thresholds) == {None, "x"}
+    used = {int(row) for _, _, text, _ in rows for row in np.unique(toxicity.word_rows(text.encode(), how.buckets))}
+    moved = set(np.flatnonzero((net.words != fresh.words).any(axis=1)))
+    assert moved <= used and len(moved) > 0.9 * len(used)
+    assert net.score(toxicity.word_rows(b"w1 w2 grimword w3 w4", how.buckets)) > toxicity.THRESHOLD
+    assert net.score(toxicity.word_rows(b"w1 w2 w3 w4", how.buckets)) < 0.5

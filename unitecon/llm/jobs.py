@@ -152,6 +152,6 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, and whether it counts as toxic."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~toxicity.held_out())
-    scores = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, labels))
+    scores = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs.where(~toxicity.held_out()), labels))
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
     return scores.select("doc_id", toxicity.held_out().alias("held_out"), "score", predicted.alias("predicted"), "toxic")
