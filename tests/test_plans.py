@@ -10,6 +10,8 @@ import pytest
 
 from tests.conftest import data_dir
 from unitecon import jobs
+from unitecon.plans.diagnostics import order_status
+from unitecon.sources.tables import Tables
 
 REPORTS = [
     "revenue_dynamics",
@@ -61,3 +63,17 @@ def test_event_logs_are_read_few_times(spark, name, column, most):
     plan = plan_text(getattr(jobs, name)(spark, str(data_dir() / "sf0.001")))
     scans = [line for line in plan.splitlines() if "FileScan" in line and column in line]
     assert 1 <= len(scans) <= most
+
+
+def test_order_status_keeps_one_list_of_orders(spark):
+    time = "timestamp_ntz'2022-09-01 10:00:00'"
+    tables = Tables.of(
+        shop_orders=spark.sql(f"select id as order_id, {time} as creation_time, array(1L) as product_ids from range(1, 4)"),
+        products=spark.sql("select 1L as product_id, 'tea' as name, cast(2 as decimal(18, 2)) as price"),
+        user_actions=spark.sql(f"select 7L as user_id, nullif(id, 0) as order_id, 'create_order' as action, {time} as time from range(0, 3)"),
+        courier_actions=spark.sql(f"select 5L as courier_id, id as order_id, 'deliver_order' as action, {time} as time from range(2, 6)"),
+    )
+    status = order_status(tables)
+    assert "Join" not in plan_text(status)
+    rows = {(row.order_id, row.created_rows, row.paid, row.accepted, row.delivered, row.delivered_at is None) for row in status.collect()}
+    assert rows == {(1, 1, True, False, False, True), (2, 1, True, False, True, False), (3, 0, False, False, True, False)}

@@ -96,34 +96,39 @@ def orders_with_repeated_actions(user_actions: DataFrame) -> DataFrame:
 
 
 def order_status(tables: Tables) -> DataFrame:
-    """One status row per order from its customer and courier events."""
-    customer = (
-        tables.user_actions.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(
-            _count_if(F.col("action") == CREATE_ORDER).alias("created_rows"),
-            _count_if(F.col("action") == CANCEL_ORDER).alias("cancel_rows"),
-            F.count(F.lit(1)).alias("events"),
-        )
-    )
-    courier = (
-        tables.courier_actions.where(F.col("order_id").isNotNull())
+    """One status row per order from its customer and courier events.
+
+    The rows of all three tables meet in one aggregation, dealt by order
+    before it, so that no task keeps a list of orders for each table.
+    """
+    no_time = F.lit(None).cast("timestamp_ntz").alias("time")
+    orders = tables.shop_orders.select("order_id", F.lit("order").alias("source"), F.lit(None).cast("string").alias("action"), no_time)
+    customer = tables.user_actions.select("order_id", F.lit("customer").alias("source"), "action", no_time)
+    courier = tables.courier_actions.select("order_id", F.lit("courier").alias("source"), "action", "time")
+    events = customer.unionByName(courier).where(F.col("order_id").isNotNull())
+    by_customer, by_courier = F.col("source") == "customer", F.col("source") == "courier"
+    delivery = by_courier & (F.col("action") == DELIVER_ORDER)
+    found = (
+        orders.unionByName(events)
+        .repartition("order_id")
         .groupBy("order_id")
         .agg(
-            F.max(F.col("action") == ACCEPT_ORDER).alias("accepted"),
-            F.max(F.col("action") == DELIVER_ORDER).alias("delivered"),
-            F.min(F.when(F.col("action") == DELIVER_ORDER, F.col("time"))).alias("delivered_at"),
+            _count_if(F.col("source") == "order").alias("exported"),
+            _count_if(by_customer & (F.col("action") == CREATE_ORDER)).alias("created_rows"),
+            _count_if(by_customer & (F.col("action") == CANCEL_ORDER)).alias("cancel_rows"),
+            _count_if(by_customer).alias("events"),
+            _count_if(by_courier & (F.col("action") == ACCEPT_ORDER)).alias("accepted"),
+            _count_if(delivery).alias("delivered"),
+            F.min(F.when(delivery, F.col("time"))).alias("delivered_at"),
         )
     )
-    orders = tables.shop_orders.select("order_id").distinct()
-    joined = orders.join(customer, on="order_id", how="left").join(courier, on="order_id", how="left")
-    return joined.select(
+    return found.where(F.col("exported") > 0).select(
         "order_id",
-        F.coalesce("created_rows", F.lit(0)).cast("bigint").alias("created_rows"),
-        F.coalesce("cancel_rows", F.lit(0)).cast("bigint").alias("cancel_rows"),
-        F.coalesce(F.col("events") == 1, F.lit(False)).alias("paid"),
-        F.coalesce("accepted", F.lit(False)).alias("accepted"),
-        F.coalesce("delivered", F.lit(False)).alias("delivered"),
+        "created_rows",
+        "cancel_rows",
+        (F.col("events") == 1).alias("paid"),
+        (F.col("accepted") > 0).alias("accepted"),
+        (F.col("delivered") > 0).alias("delivered"),
         "delivered_at",
     )
 
