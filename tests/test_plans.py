@@ -10,6 +10,8 @@ import pytest
 
 from tests.conftest import data_dir
 from unitecon import jobs
+from unitecon.operators import relational
+from unitecon.plans.customer_value import cohort_lifetime_value
 from unitecon.plans.diagnostics import order_status
 from unitecon.sources.tables import Tables
 
@@ -77,3 +79,27 @@ def test_order_status_keeps_one_list_of_orders(spark):
     assert "Join" not in plan_text(status)
     rows = {(row.order_id, row.created_rows, row.paid, row.accepted, row.delivered, row.delivered_at is None) for row in status.collect()}
     assert rows == {(1, 1, True, False, False, True), (2, 1, True, False, True, False), (3, 0, False, False, True, False)}
+
+
+def many_events(spark, monkeypatch) -> Tables:
+    """300 orders of 30 customers on two days, every tenth order with a repeated event."""
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 10)
+    time = "timestamp_ntz'2022-09-01 10:00:00' + make_dt_interval(cast(id % 2 as int))"
+    return Tables.of(
+        shop_orders=spark.sql(f"select id as order_id, {time} as creation_time, array(1L, 1L) as product_ids from range(300)"),
+        products=spark.sql("select 1L as product_id, 'tea' as name, cast(2 as decimal(18, 2)) as price"),
+        user_actions=spark.sql(
+            f"select id % 30 as user_id, id as order_id, 'create_order' as action, {time} as time "
+            "from (select id from range(300) union all select id from range(0, 300, 10))"
+        ),
+        courier_actions=spark.sql(f"select 5L as courier_id, id as order_id, 'deliver_order' as action, {time} as time from range(3)"),
+    )
+
+
+def test_cohorts_of_more_events_take_more_tasks(spark, monkeypatch):
+    value = cohort_lifetime_value(many_events(spark, monkeypatch))
+    plan = plan_text(value)
+    assert all(f"hashpartitioning({key}" in plan for key in ("order_id", "user_id"))
+    assert ", 33), REPARTITION_BY_NUM" in plan and ", 66), REPARTITION_BY_NUM" in plan
+    rows = {(str(row.cohort_date), row.day_number, row.users, row.active_users, int(row.revenue)) for row in value.collect()}
+    assert rows == {("2022-09-01", 0, 15, 15, 480), ("2022-09-01", 1, 15, 0, 0), ("2022-09-02", 0, 15, 15, 600)}

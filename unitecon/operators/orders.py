@@ -11,7 +11,7 @@ Rules shared by every report:
 * Units are priced from the catalogue by ``product_id``. Unknown ids are
   dropped from sales; NULL prices add nothing.
 
-Plan shape: every order-level operator aggregates by ``order_id``, so joins
+Plan shape: every order-level operator deals rows by ``order_id``, so joins
 between them are co-partitioned and need no further shuffle. The catalogue
 is fixed-size; Spark broadcasts it when its measured size is under
 ``spark.sql.autoBroadcastJoinThreshold`` and falls back to a shuffle join
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from unitecon.functions.calendar import event_date
 from unitecon.functions.decimals import money
 from unitecon.functions.vat import DEFAULT_VAT, VatRule
+from unitecon.operators.relational import tasks_for
 from unitecon.sources.tables import Tables
 
 
@@ -37,6 +38,7 @@ def paid_events(user_actions: DataFrame) -> DataFrame:
     """
     return (
         user_actions.where(F.col("order_id").isNotNull())
+        .repartition(tasks_for(user_actions), "order_id")
         .groupBy("order_id")
         .agg(F.count(F.lit(1)).alias("events"), F.min("user_id").alias("user_id"), F.min("time").alias("time"))
         .where(F.col("events") == 1)
@@ -79,10 +81,11 @@ def order_values(tables: Tables, vat: VatRule = DEFAULT_VAT) -> DataFrame:
 
     Columns: ``order_id, creation_time, elements, matched_units, revenue,
     tax``. ``revenue`` and ``tax`` are NULL when no element matched a priced
-    product. The explode and the catalogue join run map-side; only partial
-    per-order sums are shuffled.
+    product. Whole baskets are dealt by order, to as many tasks as the events
+    of ``paid_events``; the explode, the catalogue join and the sums follow there.
     """
-    units = tables.shop_orders.select(
+    baskets = tables.shop_orders.repartition(tasks_for(tables.user_actions, tables.shop_orders), "order_id")
+    units = baskets.select(
         "order_id", "creation_time", F.explode("product_ids").alias("product_id")
     )
     priced = units.join(priced_catalogue(tables.products, vat), on="product_id", how="left")

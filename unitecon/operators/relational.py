@@ -1,9 +1,12 @@
-"""Set-membership joins with SQL semantics.
+"""Set-membership joins with SQL semantics, and dealing rows to tasks.
 
 Spark's own ``NOT IN`` plan is a null-aware anti join that broadcasts the
 whole subquery, which does not scale once the excluded set grows with the
 data. ``not_in`` keeps the exact SQL meaning with a shuffled ``left_anti``
 join plus a one-row existence test for a NULL in the excluded set.
+
+A fixed number of shuffle partitions gives every task more keys to hold as a
+table grows. ``tasks_for`` lets their number grow with the table instead.
 """
 
 from __future__ import annotations
@@ -11,6 +14,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 400_000
+"""Rows whose keys one task can hold in about a hundred megabytes."""
+
+
+def tasks_for(*tables: DataFrame, copies: int = 1) -> int:
+    """Tasks to deal the largest of ``tables`` to, with ``copies`` rows for each of its own.
+
+    At least one for each core. Counting a Parquet table only reads its footers.
+    """
+    rows = copies * max(table.count() for table in tables)
+    return max(tables[0].sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
+
 
 def not_in(left: DataFrame, excluded: DataFrame, key: str) -> DataFrame:
     """Rows of ``left`` whose ``key`` is non-NULL and not among ``excluded.key``.

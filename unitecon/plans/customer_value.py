@@ -10,6 +10,7 @@ from unitecon.functions.decimals import money, round_percent, round_ratio
 from unitecon.functions.tariffs import DEFAULT_TARIFFS, CostTariffs
 from unitecon.functions.vat import DEFAULT_VAT, VatRule
 from unitecon.operators.orders import paid_order_events
+from unitecon.operators.relational import tasks_for
 from unitecon.sources.schemas import DELIVER_ORDER
 from unitecon.sources.tables import Tables
 
@@ -42,12 +43,15 @@ def cohort_lifetime_value(tables: Tables) -> DataFrame:
     """Retention and revenue per customer, by days since the cohort's first.
 
     Activity is first reduced to one row per customer and date, so a customer
-    with very many orders weighs no more than the calendar allows. Dates on
-    which a cohort did nothing come from the calendar of all events.
+    with very many orders weighs no more than the calendar allows. Both steps
+    run in more tasks the more events there are. Dates on which a cohort did
+    nothing come from the calendar of all events.
     """
+    tasks = tasks_for(tables.user_actions, copies=2)
     seen = tables.user_actions.select("user_id", event_date("time").alias("date"), F.lit(None).cast("decimal(38,2)").alias("revenue"))
     paid = paid_order_events(tables).select("user_id", "date", "revenue")
-    days = seen.unionByName(paid).dropna(subset=["user_id", "date"]).groupBy("user_id", "date").agg(F.sum("revenue").alias("revenue"))
+    active = seen.unionByName(paid).dropna(subset=["user_id", "date"]).repartition(tasks, "user_id", "date")
+    days = active.groupBy("user_id", "date").agg(F.sum("revenue").alias("revenue")).repartition(tasks, "user_id")
     cohorts = (
         days.withColumn("cohort_date", F.min("date").over(Window.partitionBy("user_id")))
         .groupBy("cohort_date", "date")
