@@ -12,7 +12,7 @@ from tests.conftest import data_dir
 from unitecon import jobs
 from unitecon.operators import relational
 from unitecon.plans.customer_value import cohort_lifetime_value
-from unitecon.plans.diagnostics import order_status
+from unitecon.plans.diagnostics import daily_action_counts, order_status
 from unitecon.sources.tables import Tables
 
 REPORTS = [
@@ -103,3 +103,10 @@ def test_cohorts_of_more_events_take_more_tasks(spark, monkeypatch):
     assert ", 33), REPARTITION_BY_NUM" in plan and ", 66), REPARTITION_BY_NUM" in plan
     rows = {(str(row.cohort_date), row.day_number, row.users, row.active_users, int(row.revenue)) for row in value.collect()}
     assert rows == {("2022-09-01", 0, 15, 15, 480), ("2022-09-01", 1, 15, 0, 0), ("2022-09-02", 0, 15, 15, 600)}
+
+
+def test_action_counts_of_more_events_take_more_tasks(spark, monkeypatch):
+    counts = daily_action_counts(many_events(spark, monkeypatch).user_actions)
+    assert ", 66), REPARTITION_BY_NUM" in plan_text(counts)
+    rows = {(str(row.date), row.action, row.events, row.orders, row.users) for row in counts.collect()}
+    assert rows == {("2022-09-01", "create_order", 180, 150, 15), ("2022-09-02", "create_order", 150, 150, 15)}

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from unitecon.functions.calendar import event_date
 from unitecon.functions.decimals import money, round_percent
 from unitecon.operators.orders import order_revenue, paid_orders
-from unitecon.operators.relational import with_membership
+from unitecon.operators.relational import tasks_for, with_membership
 from unitecon.sources.schemas import ACCEPT_ORDER, CANCEL_ORDER, CREATE_ORDER, DELIVER_ORDER
 from unitecon.sources.tables import Tables
 
@@ -204,11 +204,26 @@ def user_lifetime_revenue(tables: Tables) -> DataFrame:
 
 
 def daily_action_counts(user_actions: DataFrame) -> DataFrame:
-    """Customer events per date and exact action spelling."""
-    return user_actions.groupBy(event_date("time").alias("date"), "action").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("user_id").alias("users"),
+    """Customer events per date and exact action spelling.
+
+    The ids of each date and action are dealt to more tasks the more events
+    there are, and reduced to distinct ones there.
+    """
+    ids = F.array(
+        F.struct(F.lit(True).alias("is_order"), F.col("order_id").alias("id")),
+        F.struct(F.lit(False).alias("is_order"), F.col("user_id").alias("id")),
+    )
+    distinct = (
+        user_actions.select(event_date("time").alias("date"), "action", F.inline(ids))
+        .where(~F.col("is_order") | F.col("id").isNotNull())
+        .repartition(tasks_for(user_actions, copies=2), "date", "action", "is_order", "id")
+        .groupBy("date", "action", "is_order", "id")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    return distinct.groupBy("date", "action").agg(
+        F.coalesce(F.sum(F.when(~F.col("is_order"), F.col("rows"))), F.lit(0)).alias("events"),
+        _count_if(F.col("is_order")).alias("orders"),
+        _count_if(~F.col("is_order") & F.col("id").isNotNull()).alias("users"),
     )
 
 
