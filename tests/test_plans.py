@@ -12,7 +12,7 @@ from tests.conftest import data_dir
 from unitecon import jobs
 from unitecon.operators import relational
 from unitecon.plans.customer_value import cohort_lifetime_value
-from unitecon.plans.diagnostics import daily_action_counts, order_status
+from unitecon.plans.diagnostics import daily_action_counts, order_status, orders_with_repeated_actions
 from unitecon.sources.tables import Tables
 
 REPORTS = [
@@ -110,3 +110,9 @@ def test_action_counts_of_more_events_take_more_tasks(spark, monkeypatch):
     assert ", 66), REPARTITION_BY_NUM" in plan_text(counts)
     rows = {(str(row.date), row.action, row.events, row.orders, row.users) for row in counts.collect()}
     assert rows == {("2022-09-01", "create_order", 180, 150, 15), ("2022-09-02", "create_order", 150, 150, 15)}
+
+
+def test_repeated_actions_of_more_events_take_more_tasks(spark, monkeypatch):
+    repeated = orders_with_repeated_actions(many_events(spark, monkeypatch).user_actions)
+    assert ", 33), REPARTITION_BY_NUM" in plan_text(repeated)
+    assert {tuple(row) for row in repeated.collect()} == {(order, 2, 2, 0, 0, True) for order in range(0, 300, 10)}

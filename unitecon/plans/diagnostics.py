@@ -72,10 +72,12 @@ def orders_with_repeated_actions(user_actions: DataFrame) -> DataFrame:
     """Orders left unpaid by two or more customer events, with their mix.
 
     Rows are first counted per identical (order, user, action, time), which
-    also tells whether an exact repeat exists.
+    also tells whether an exact repeat exists. They are dealt by order before,
+    to more tasks the more events there are, so both counts stay small.
     """
     identical = (
         user_actions.where(F.col("order_id").isNotNull())
+        .repartition(tasks_for(user_actions), "order_id")
         .groupBy("order_id", "user_id", "action", "time")
         .agg(F.count(F.lit(1)).alias("copies"))
     )
