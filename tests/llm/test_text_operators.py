@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import math
 import os
 import random
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer
 
 from unitecon.llm import fingerprints, html_text, id_coding, id_files, language_model, quality, rules
 from unitecon.llm import text as words
-from unitecon.llm.bpe import BytePairCodec
+from unitecon.llm.bpe import BytePairCodec, MergingCodec
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 needs_vocabulary = pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="TOKENIZER_DIR is not set")
@@ -45,6 +46,30 @@ def test_ids_and_texts_equal_the_library(codec):
         assert codec.decode(own) == library.decode(theirs.ids, skip_special_tokens=False)
 
 
+@needs_vocabulary
+def test_merging_words_anew_gives_the_ids_of_the_library():
+    with open(VOCABULARY, encoding="utf-8") as file:
+        codec = MergingCodec(file.read())
+    draw = random.Random(6)
+    bits = ["a", " the", "ing", " ", "  ", "\n", "\n\n", "\t", "'s", "'LL", "12", "é", "日本", "👍🏽", "<|endoftext|>", "!!", "\xa0", "\u3000", "\x1c", "\x85", "\x00", "\r\n"]
+    texts = ["".join(draw.choice(bits) for _ in range(draw.randint(0, 25))) for _ in range(5000)]
+    texts += ["".join(draw.choice("abcdefghinorstu") for _ in range(draw.randint(1, 14))) for _ in range(5000)]
+    texts += ["a" * 20_000, " " * 5000 + "end", "<|endoftext|>" + "\n" * 2000 + " x"]
+    theirs = Tokenizer.from_file(VOCABULARY).encode_batch(texts, add_special_tokens=False)
+    for text, own, expected in zip(texts, codec.encode_batch(texts), theirs):
+        assert np.frombuffer(own, "<u4").tolist() == expected.ids, repr(text[:80])
+
+
+def test_tokens_that_merges_never_make_are_not_made():
+    single = {chr(c): i for i, c in enumerate([*range(33, 127), *range(161, 173), *range(174, 256), *range(256, 324)])}
+    # "abc" is a token, but "bc" merges first and nothing joins "a" to it.
+    vocab = single | {"bc": 256, "ab": 257, "abc": 258}
+    model = {"type": "BPE", "vocab": vocab, "merges": ["b c", "a b", "ab c"]}
+    codec = MergingCodec(json.dumps({"model": model, "added_tokens": []}))
+    ids = np.frombuffer(codec.encode_batch(["abc"])[0], "<u4").tolist()
+    assert ids == [vocab["a"], vocab["bc"]]
+
+
 @pytest.mark.parametrize("ids", [[], [7], [50256] * 3, list(range(1000)), [5, 5, 9] * 20_000, np.random.RandomState(1).randint(0, 50257, 9000)])
 def test_coded_blocks_round_trip(ids):
     ids = np.array(ids, np.uint32)

@@ -64,20 +64,21 @@ class _Model:
     def predict(self) -> None:
         """Predictions of each lane, and the parts of the range they get."""
         self.context = (self.before * 0x9E3779B1 + self.last * 0x85EBCA6B >> 7) & ((1 << _CONTEXT_BITS) - 1)
-        self.guess2, self.guess1 = self.next2[self.context], self.next1[self.last]
-        self.mixed = self.age2[self.context].astype(np.int64) * (_LONGEST + 1) + self.age1[self.last]
+        self.guess2, self.guess1 = self.next2.take(self.context), self.next1.take(self.last)
+        self.held2, self.held1 = self.age2.take(self.context), self.age1.take(self.last)
+        self.mixed = (self.held2 * np.int8(_LONGEST + 1) + self.held1).astype(np.int64)
         rest = np.clip(np.rint((1 - (self.right2 + self.right1) / self.seen) * _UNITS), 1, _UNITS - 2)
         guessed = (_UNITS - rest) * (1 << _ORDER0_BITS)
         part2 = np.clip(np.floor(guessed * self.right2 / (self.right2 + self.right1)), 1, guessed - 1)
-        self.part2, self.guessed, self.rest = (x.astype(_u8)[self.mixed] for x in (part2, guessed, rest))
+        self.part2, self.guessed, self.rest = (x.astype(_u8).take(self.mixed) for x in (part2, guessed, rest))
 
     def update(self, ids: np.ndarray, hit2: np.ndarray, hit1: np.ndarray) -> None:
         contexts = len(self.seen)
         self.seen += np.bincount(self.mixed, minlength=contexts)
         self.right2 += np.bincount(self.mixed[hit2], minlength=contexts)
         self.right1 += np.bincount(self.mixed[hit1], minlength=contexts)
-        self.age2[self.context] = np.where(hit2, np.minimum(self.age2[self.context] + 1, _LONGEST), 0)
-        self.age1[self.last] = np.where(ids == self.guess1, np.minimum(self.age1[self.last] + 1, _LONGEST), 0)
+        self.age2[self.context] = np.minimum(self.held2 + np.int8(1), np.int8(_LONGEST)) * hit2
+        self.age1[self.last] = np.minimum(self.held1 + np.int8(1), np.int8(_LONGEST)) * (ids == self.guess1)
         self.next2[self.context], self.next1[self.last] = ids, ids
         self.before, self.last = self.last, ids
         self.recent.append(ids)
@@ -101,8 +102,8 @@ def encode_block(ids: np.ndarray, size: int) -> bytes:
         model.predict()
         hit2 = now == model.guess2
         hit1 = (now == model.guess1) & ~hit2
-        start = np.where(hit2, _u8(0), np.where(hit1, model.part2, model.guessed + model.start[now] * model.rest))
-        share = np.where(hit2, model.part2, np.where(hit1, model.guessed - model.part2, model.share[now] * model.rest))
+        start = np.where(hit2, _u8(0), np.where(hit1, model.part2, model.guessed + model.start.take(now) * model.rest))
+        share = np.where(hit2, model.part2, np.where(hit1, model.guessed - model.part2, model.share.take(now) * model.rest))
         unit = width >> _u8(_TOTAL_BITS)
         low += start * unit
         width = share * unit
@@ -139,7 +140,7 @@ def decode_block(block: bytes) -> np.ndarray:
     digits[:-1] = (digits[:-1] & _u8(1)) << _u8(31) | digits[1:] >> _u8(1)
     model = _Model(lanes, size)
     width, at = np.full(lanes, 1 << 63, _u8), np.ones(lanes, np.int64)
-    steps = np.zeros((length, lanes), np.int64)
+    steps = np.zeros((length, lanes), "<u4")
     for step in range(length):
         model.predict()
         unit = width >> _u8(_TOTAL_BITS)
@@ -147,10 +148,10 @@ def decode_block(block: bytes) -> np.ndarray:
         hit2 = value < model.part2
         guessed = value < model.guessed
         place = np.where(guessed, _u8(0), value - model.guessed) // model.rest
-        now = np.where(hit2, model.guess2, np.where(guessed, model.guess1, model.symbols[place.astype(np.int64)])).astype(np.int64)
+        now = np.where(hit2, model.guess2, np.where(guessed, model.guess1, model.symbols.take(place.view(np.int64)))).astype(np.int64)
         hit1 = guessed & ~hit2
-        start = np.where(hit2, _u8(0), np.where(hit1, model.part2, model.guessed + model.start[now] * model.rest))
-        share = np.where(hit2, model.part2, np.where(hit1, model.guessed - model.part2, model.share[now] * model.rest))
+        start = np.where(hit2, _u8(0), np.where(hit1, model.part2, model.guessed + model.start.take(now) * model.rest))
+        share = np.where(hit2, model.part2, np.where(hit1, model.guessed - model.part2, model.share.take(now) * model.rest))
         code -= start * unit
         width = share * unit
         small = np.flatnonzero(width < _u8(1 << 31))
@@ -159,7 +160,7 @@ def decode_block(block: bytes) -> np.ndarray:
         width[small] <<= _u8(32)
         steps[step] = now
         model.update(now, hit2, hit1)
-    ids = np.ascontiguousarray(steps.T).reshape(-1)[:count].astype("<u4")
+    ids = np.ascontiguousarray(steps.T).reshape(-1)[:count]
     if zlib.crc32(ids.tobytes()) != checksum:
         raise DamagedBlock(f"checksum of a block of {count} ids")
     return ids

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from unitecon.functions.shipping import ship_by_value
-from unitecon.llm.bpe import shared_codec
+from unitecon.llm.bpe import MergingCodec, shared_codec
 from unitecon.llm.id_coding import decode_block, encode_block
 
 ship_by_value(__name__)
@@ -35,7 +35,7 @@ SCHEMA = "part int, block int, n_ids bigint, doc_ids array<bigint>, sizes array<
 def write_id_files(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0) -> None:
     """Encode ``docs(doc_id, text)``, end each with ``end_id`` and write to ``path``."""
 
-    own_codec = shared_codec(docs.sparkSession, tokenizer)
+    own_codec = shared_codec(docs.sparkSession, tokenizer, MergingCodec)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, part, number = own_codec(), TaskContext.get().partitionId(), 0
