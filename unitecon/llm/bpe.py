@@ -12,7 +12,8 @@ is encoded once and remembered, in a memory that is emptied when full. A worker
 keeps its codec, and so that memory, from one task to the next.
 
 Texts full of words never seen before gain little from that memory.
-``MergingCodec`` gives the same ids for them in less than half the time.
+``MergingCodec`` gives the same ids for them in less than half the time, and
+holds one text's words at a time instead of those of a whole batch.
 """
 
 from __future__ import annotations
