@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from unitecon.llm import toxicity
+from unitecon.operators.relational import probably_in
 
 
 def made_up_rows(count):
@@ -59,3 +60,14 @@ def test_every_labelled_row_is_learnt_from(spark):
     assert moved <= used and len(moved) > 0.9 * len(used)
     assert net.score(toxicity.word_rows(b"w1 w2 grimword w3 w4", how.buckets)) > toxicity.THRESHOLD
     assert net.score(toxicity.word_rows(b"w1 w2 w3 w4", how.buckets)) < 0.5
+
+
+def test_texts_without_a_label_are_not_shuffled(spark):
+    """Few rows are left for the join with the labels, and none that it needs is missing."""
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    known = docs.where("doc_id % 4 = 1").select(F.col("doc_id").cast("int").alias("id"))
+    left = probably_in(docs.unionByName(docs.limit(1).withColumn("doc_id", F.lit(None))), "doc_id", known, "id")
+    assert left.columns == docs.columns
+    assert left.where("doc_id % 4 = 1").count() == 5_000
+    assert left.count() < 6_500
+    assert probably_in(docs, "doc_id", known.limit(0), "id").count() == 0

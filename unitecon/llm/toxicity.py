@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from unitecon.functions.shipping import ship_by_value
 from unitecon.llm.text import FOLD, PUNCTUATION, as_bytes, map_columns, mix, word_hashes
+from unitecon.operators.relational import probably_in
 
 ship_by_value(__name__)
 
@@ -278,7 +279,10 @@ def _train_on_all(docs: DataFrame, known: DataFrame, net: Network, seen: list[np
         yield pa.RecordBatch.from_arrays(columns, ["line", "texts", *names])
 
     names = [f"w{i}" for i in range(how.depth)]
-    texts = docs.join(known, F.col("doc_id") == F.col("id")).select("text", "label")
+    # Where the labels are too many to send to every task, texts are shuffled to
+    # meet them; those without a label stay behind.
+    labelled = probably_in(docs, "doc_id", known, "id")
+    texts = labelled.join(known, F.col("doc_id") == F.col("id")).select("text", "label")
     trained = texts.mapInArrow(train, "line bigint, texts bigint, " + ", ".join(f"{name} double" for name in names))
     means = [(F.sum(F.col(name) * F.col("texts")) / F.sum("texts")).alias(name) for name in names]
     found = trained.groupBy("line").agg(*means).toArrow()

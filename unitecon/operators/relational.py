@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 ROWS_PER_TASK = 400_000
 """Rows whose keys one task can hold in about a hundred megabytes."""
 
+MOST_BITS = 1 << 25
+"""Bits of ``probably_in``: half a million rows of 64."""
+
 
 def tasks_for(*tables: DataFrame, copies: int = 1) -> int:
     """Tasks to deal the largest of ``tables`` to, with ``copies`` rows for each of its own.
@@ -27,6 +30,27 @@ def tasks_for(*tables: DataFrame, copies: int = 1) -> int:
     return max(tables[0].sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
 
 
+def probably_in(left: DataFrame, key: str, members: DataFrame, member_key: str) -> DataFrame:
+    """Rows of ``left`` whose whole-number ``key`` is among ``members``, and few others.
+
+    Before a join that shuffles wide rows, this drops most of those that it would
+    drop. Every member sets one bit, and the bits go to all tasks: about sixteen
+    for each member, ``MOST_BITS`` at most, from where on more other rows stay.
+    """
+    size = min(max(16 * members.count(), 64), MOST_BITS)
+
+    def place(name: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(name).cast("bigint")), F.lit(size))
+
+    def word(name: str) -> Column:
+        return F.floor(place(name) / 64)
+
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (place(member_key) % 64).cast("int"))
+    words = members.groupBy(word(member_key).alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    found = left.join(F.broadcast(words), word(key) == F.col("_word"))
+    return found.where(F.getbit("_bits", (place(key) % 64).cast("int")) == 1).select(*left.columns)
+
+
 def not_in(left: DataFrame, excluded: DataFrame, key: str) -> DataFrame:
     """Rows of ``left`` whose ``key`` is non-NULL and not among ``excluded.key``.
 
