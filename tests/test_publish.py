@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import data_dir
+from unitecon.operators import orders
 from unitecon.plans import refresh as refreshing
 from unitecon.plans.publish import PUBLISHED_REPORTS, publish
 from unitecon.sources.tables import Tables
@@ -33,3 +34,12 @@ def test_a_stopped_refresh_leaves_the_earlier_reports_live(spark, scratch_dir, m
         with pytest.raises(InterruptedError):
             refreshing.refresh(tables, root, "2")
     assert refreshing.published(spark, root, "revenue_dynamics").collect() == before
+
+
+def test_orders_are_valued_once_for_all_reports(spark, scratch_dir, monkeypatch):
+    tables, calls, value = Tables.read(spark, str(data_dir() / "sf0.001")), [], orders.order_values
+    monkeypatch.setattr(orders, "order_values", lambda *args: calls.append(1) or value(*args))
+    refreshing.refresh(tables, f"{scratch_dir}/once", "1")
+    assert len(calls) == 1
+    publish(tables, f"{scratch_dir}/once-published")
+    assert len(calls) == 2

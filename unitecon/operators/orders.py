@@ -20,6 +20,8 @@ otherwise.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,6 +107,9 @@ def order_revenue(tables: Tables) -> DataFrame:
 
 def paid_order_values(tables: Tables, vat: VatRule = DEFAULT_VAT) -> DataFrame:
     """Paid orders with at least one matched unit: creation time, value, VAT."""
+    shared = _shared_paid_orders(tables, vat)
+    if shared is not None:
+        return shared.select("order_id", "creation_time", "matched_units", "revenue", "tax")
     return (
         order_values(tables, vat)
         .join(paid_orders(tables.user_actions), on="order_id", how="left_semi")
@@ -144,14 +149,16 @@ def daily_revenue(tables: Tables) -> DataFrame:
     )
 
 
-def action_revenue(tables: Tables) -> DataFrame:
-    """Every customer event on a valued order, with the order's value.
+def valued_events(tables: Tables) -> DataFrame:
+    """Every customer event on an order with a basket element, with the order's value.
 
-    Starts from ``order_revenue`` (orders with a basket element); each event
-    of the order gives one row, and an order without events gives one row
-    with NULL ``date``, ``user_id`` and ``action``. ``is_paid`` marks paid
-    orders: their events are counted in the shuffle that the join needs anyway.
+    Columns: ``order_id, creation_time, matched_units, revenue, tax, user_id,
+    action, time, is_paid``; VAT by the default rule. An order without events
+    gives one row with NULL event columns. ``is_paid`` marks paid orders: their
+    events are counted in the shuffle that the join needs anyway.
     """
+    if tables.valued_events is not None:
+        return tables.valued_events
     events = tables.user_actions.where(F.col("order_id").isNotNull()).select(
         "order_id",
         "user_id",
@@ -159,8 +166,40 @@ def action_revenue(tables: Tables) -> DataFrame:
         "time",
         (F.count(F.lit(1)).over(Window.partitionBy("order_id")) == 1).alias("only_event"),
     )
-    pairs = order_revenue(tables).join(events, on="order_id", how="left")
-    return pairs.withColumn("is_paid", F.coalesce("only_event", F.lit(False))).select(
+    return order_values(tables).join(events, on="order_id", how="left").select(
+        "order_id",
+        "creation_time",
+        "matched_units",
+        money(F.col("revenue")).alias("revenue"),
+        money(F.col("tax")).alias("tax"),
+        "user_id",
+        "action",
+        "time",
+        F.coalesce("only_event", F.lit(False)).alias("is_paid"),
+    )
+
+
+def share_valued_events(tables: Tables, path: str) -> Tables:
+    """``tables`` for several reports: their valued events are written to the new folder ``path`` once."""
+    found = valued_events(tables)
+    found.write.parquet(path)
+    return replace(tables, valued_events=found.sparkSession.read.schema(found.schema).parquet(path))
+
+
+def _shared_paid_orders(tables: Tables, vat: VatRule) -> DataFrame | None:
+    """Rows of paid orders with a matched unit, one each, if ``tables`` has them under this VAT rule."""
+    if tables.valued_events is None or vat != DEFAULT_VAT:
+        return None
+    return tables.valued_events.where(F.col("is_paid") & (F.col("matched_units") > 0))
+
+
+def action_revenue(tables: Tables) -> DataFrame:
+    """Every customer event on a valued order, with the order's value.
+
+    Each event of an order with a basket element gives one row, and an order
+    without events gives one row with NULL ``date``, ``user_id`` and ``action``.
+    """
+    return valued_events(tables).select(
         event_date("time").alias("date"),
         "user_id",
         "order_id",
@@ -176,6 +215,9 @@ def paid_order_events(tables: Tables, vat: VatRule = DEFAULT_VAT) -> DataFrame:
     Columns: ``order_id, user_id, date, revenue, tax``; ``date`` is the
     event's calendar date, which may differ from the creation date.
     """
+    shared = _shared_paid_orders(tables, vat)
+    if shared is not None:
+        return shared.select("order_id", "user_id", event_date("time").alias("date"), "revenue", "tax")
     return (
         order_values(tables, vat)
         .where(F.col("matched_units") > 0)

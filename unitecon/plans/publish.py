@@ -2,6 +2,7 @@
 
 All seven are computed from one ``Tables`` bundle. Reading it fixes the list of
 input files, so appends arriving mid-run cannot make two reports disagree.
+Orders are valued and matched with their events once, for all reports.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from unitecon.operators.orders import share_valued_events
 from unitecon.plans import reports
 from unitecon.sources.sinks import write_report
 from unitecon.sources.tables import Tables
@@ -46,6 +48,7 @@ def publish(tables: Tables, target_root: str) -> DataFrame:
     Returns ``report, rows`` with the row counts of the written tables.
     """
     spark = tables.user_actions.sparkSession
+    tables = share_valued_events(tables, new_version(f"{target_root}/valued_events"))
     counts = []
     for name, build in PUBLISHED_REPORTS.items():
         table = f"{target_root}/{name}"

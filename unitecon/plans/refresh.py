@@ -1,10 +1,11 @@
 """Keeping the published reports current as new rows are appended.
 
 Every refresh writes to a folder of its own: the appended raw rows under
-``inputs/<table>`` and the new reports under ``reports/<report>``. Once all of
-it is written, one log row makes that refresh the current one, so a stop at
-any point leaves the earlier reports live. Running a batch again replaces its
-rows instead of adding them twice, and reports the same changes.
+``inputs/<table>``, the valued events that the reports share under
+``valued_events`` and the new reports under ``reports/<report>``. Once all of it
+is written, one log row makes that refresh the current one, so a stop at any
+point leaves the earlier reports live. Running a batch again replaces its rows
+instead of adding them twice, and reports the same changes.
 
 Every report depends on history (paid status needs all events of an order;
 first days need all of a user's events; running totals need all earlier
@@ -18,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from unitecon.operators.orders import share_valued_events
 from unitecon.plans.publish import PUBLISHED_REPORTS, report_order
 from unitecon.sources.schemas import TABLE_SCHEMAS
 from unitecon.sources.sinks import write_report
@@ -70,6 +72,7 @@ def refresh(appended: Tables, root: str, batch_id: str) -> DataFrame:
             for name, schema in TABLE_SCHEMAS.items()
         }
     )
+    tables = share_valued_events(tables, f"{folder}/valued_events")
     summary = []
     for name, build in PUBLISHED_REPORTS.items():
         written = write_report(build(tables), f"{folder}/reports/{name}", report_order(name))
